@@ -33,17 +33,22 @@ def hops_from(edges: DataFrame, start: DataFrame) -> DataFrame:
     """Fewest legs from the ``start`` airports to every airport reachable along ``edges``.
 
     Level-synchronous search: each round joins the newest frontier to the legs
-    and keeps destinations not reached before (an anti-join). The set of
-    reached airports is written to the checkpoint folder every round, so the
-    plan does not grow with the number of rounds. Rounds stop when a frontier
-    is empty; their number is the network's depth from the start.
+    and keeps destinations not reached before (an anti-join against the
+    airports reached so far). Every round's frontier is written to the
+    checkpoint folder, so later rounds read it instead of recomputing the
+    chain, and a lost executor only repeats the current round. Rounds stop
+    when a frontier is empty; their number is the network's depth from the
+    start.
     """
     edges = cut_lineage(edges)
-    reached = cut_lineage(start.select("airport", F.lit(0).alias("hops")).distinct())
-    frontier = reached
+    frontier = cut_lineage(start.select("airport", F.lit(0).alias("hops")).distinct())
+    levels = [frontier]
     depth = 0
     while True:
         depth += 1
+        reached = levels[0]
+        for level in levels[1:]:
+            reached = reached.unionByName(level)
         step = (
             frontier.join(edges, frontier["airport"] == edges["src"])
             .select(F.col("dst").alias("airport"))
@@ -54,5 +59,5 @@ def hops_from(edges: DataFrame, start: DataFrame) -> DataFrame:
         step = cut_lineage(step)
         if step.isEmpty():
             return reached
-        reached = cut_lineage(reached.unionByName(step))
+        levels.append(step)
         frontier = step

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.arrays import EXACT, checked_dot, fits_long, has_null_entry
+from tarmac.operators.lineage import cut_lineage
 
 
 def vector_dots(pairs: DataFrame, key: str, left: str, right: str) -> DataFrame:
@@ -113,11 +114,15 @@ def matrix_products(rows: DataFrame) -> DataFrame:
             .alias("_exact"),
         )
     )
-    products = products.select(
-        "pair_id",
-        "row_idx",
-        "_exact",
-        F.forall("_exact", lambda x: fits_long(x)).alias("_fits"),
+    # Written once to the checkpoint folder: both the overflow check and the
+    # output read the products, which are the expensive part of the job.
+    products = cut_lineage(
+        products.select(
+            "pair_id",
+            "row_idx",
+            "_exact",
+            F.forall("_exact", lambda x: fits_long(x)).alias("_fits"),
+        )
     )
     overflow = (
         products.where(~F.col("_fits")).select("pair_id").distinct()

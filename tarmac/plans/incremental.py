@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,7 +57,15 @@ def pending_files(lines: DataFrame, ledger_path: str) -> list[str]:
 
 
 def _write_batch(lines: DataFrame, files: list[str], paths: LoadPaths) -> None:
-    batch = lines.where(F.col("src_file").isin(files))
+    # The batch (a few delivered files) is read once and kept for its three writes.
+    batch = lines.where(F.col("src_file").isin(files)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _write_outputs(batch, paths)
+    finally:
+        batch.unpersist()
+
+
+def _write_outputs(batch: DataFrame, paths: LoadPaths) -> None:
     checked = batch.withColumn("_reason", reject_reason())
     typed = (
         checked.where(F.col("_reason").isNull())

@@ -63,12 +63,15 @@ def _batch_writer(outputs: dict[str, Callable[[DataFrame], DataFrame]]) -> Calla
     """A ``foreachBatch`` function writing each output to ``<path>/batch_id=<id>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        keep = len(outputs) > 1
+        if keep:
+            batch.persist()
         try:
             for path, make in outputs.items():
                 make(batch).write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
         finally:
-            batch.unpersist()
+            if keep:
+                batch.unpersist()
 
     return write
 
