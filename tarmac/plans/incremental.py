@@ -60,12 +60,14 @@ def _write_batch(lines: DataFrame, files: list[str], paths: LoadPaths) -> None:
     # The batch (a few delivered files) is read once and kept for its three writes.
     batch = lines.where(F.col("src_file").isin(files)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _write_outputs(batch, paths)
+        write_rows(batch, paths)
+        record_files(batch, paths)
     finally:
         batch.unpersist()
 
 
-def _write_outputs(batch: DataFrame, paths: LoadPaths) -> None:
+def write_rows(batch: DataFrame, paths: LoadPaths) -> None:
+    """Write the typed rows and rejects of ``batch``, replacing its files' partitions."""
     checked = batch.withColumn("_reason", reject_reason())
     typed = (
         checked.where(F.col("_reason").isNull())
@@ -82,6 +84,10 @@ def _write_outputs(batch: DataFrame, paths: LoadPaths) -> None:
             .partitionBy("src_file")
             .parquet(path)
         )
+
+
+def record_files(batch: DataFrame, paths: LoadPaths) -> None:
+    """Append the files of ``batch`` to the ledger; run only after their rows are written."""
     done = (
         batch.groupBy("src_file")
         .agg(F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("n_lines"))

@@ -51,13 +51,20 @@ def read_flight_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read headerless on-time CSV files with the fixed 29-field text layout.
 
     Every field is read as text, so junk never fails the scan; parsing happens
-    in expressions. ``src_file`` is the file name and ``received_at`` the file's
-    modification time; ``line_no`` is not known for a split file and is NULL.
+    in expressions. Spaces are kept. An unquoted empty field and a missing
+    trailing field are NULL, a quoted empty field (``""``) is the empty string.
+    ``src_file`` is the file name and ``received_at`` the file's modification
+    time; ``line_no`` is not known for a split file and is NULL.
     """
     raw = (
         spark.read.schema(FLIGHT_TEXT_SCHEMA)
         .option("header", False)
         .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        # NUL never occurs in text fields; with it as the NULL marker, an unquoted
+        # empty field is still NULL while a quoted empty field stays "".
+        .option("nullValue", "\u0000")
         .csv(path)
     )
     return raw.select(

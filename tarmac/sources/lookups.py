@@ -7,7 +7,7 @@ number, some a tail number followed by empty fields.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.parsing import csv_fields, is_digits
@@ -112,3 +112,29 @@ def plane_ages(plane_lines: DataFrame, as_of_year: int = AGE_YEAR) -> DataFrame:
         .where(F.col("_y").isNotNull())
         .select("tail_num", (F.lit(as_of_year) - F.col("_y")).cast("int").alias("age"))
     )
+
+
+def read_airport_file(spark: SparkSession, path: str) -> DataFrame:
+    """``(iata, airport)`` from airport files read as text, one record per line.
+
+    The quote-aware split keeps names such as ``"Charlie, Regional"`` whole and
+    turns ``""`` into one quote; empty lines are skipped and the header line is
+    kept (its code never matches a flight).
+    """
+    return airport_names(spark.read.text(path), line="value")
+
+
+def read_plane_file(spark: SparkSession, path: str) -> DataFrame:
+    """``(tail_num, build_year)`` from registry files read as text, one record per line.
+
+    Lines holding only a tail number, or a tail number followed by empty
+    fields, give a NULL build year, as do ``None`` and other non-numeric years.
+    Header lines are left out.
+    """
+    f = F.col("_f")
+    return (
+        spark.read.text(path)
+        .select(csv_fields("value").alias("_f"))
+        .where(F.coalesce(_field(f, 0) != PLANE_HEADER_KEY, F.lit(True)))
+        .select(_field(f, 0).alias("tail_num"), build_year(f).alias("build_year"))
+    )
