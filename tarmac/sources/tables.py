@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +49,11 @@ def overwrite_table(
     return spark.table(full).select(*(columns or df.columns))
 
 
-def scratch_path(spark: SparkSession, *parts: str) -> str:
-    """A folder for job state under the session's warehouse, unique to this application."""
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's job state under the session's warehouse.
+
+    The name carries the application id and a random suffix, so two runs never
+    share state, even within one session.
+    """
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return "/".join([base, "_jobs", spark.sparkContext.applicationId, *parts])
+    return f"{base}/_jobs/{spark.sparkContext.applicationId}/{name}_{uuid.uuid4().hex}"
