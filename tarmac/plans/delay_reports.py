@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.parsing import is_digits, strict_int
+from tarmac.functions.scalars import integer_divide
 from tarmac.operators import delays
 from tarmac.plans import inputs
 from tarmac.sources.flights import flight_date
@@ -106,7 +107,8 @@ def daily_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_by_departure_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scheduled departure hour: known departure delays and truncated mean late minutes."""
     f = inputs.flights(spark, data_dir).where(is_digits("crs_dep_time"))
-    f = f.withColumn("hour", (F.trim("crs_dep_time").try_cast("int") / 100).cast("int"))
+    hhmm = F.trim("crs_dep_time").try_cast("int")
+    f = f.withColumn("hour", integer_divide(hhmm, F.lit(100)).cast("int"))
     return delays.delay_summary_by(f.where(F.col("hour").isNotNull()), "hour", delays.departure_delay())
 
 
@@ -168,8 +170,10 @@ def worst_airports_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     means = delays.late_mean_by(inputs.flights(spark, data_dir), "origin")
     report = _named_by_airport(means, "origin", inputs.airport_lines(spark, data_dir))
-    top = report.orderBy(F.desc("avg_delay"), F.asc("airport"), F.asc("iata")).limit(WORST_AIRPORTS)
-    order = Window.orderBy(F.desc("avg_delay"), F.asc("airport"), F.asc("iata"))
+    keys = [F.desc("avg_delay"), F.asc_nulls_last("airport"), F.asc_nulls_last("iata")]
+    top = report.orderBy(*keys).limit(WORST_AIRPORTS)
+    # Ten rows at most: the rank window runs over the top-k result only.
+    order = Window.orderBy(*keys)
     ranked = top.withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.select("rank", "iata", "airport", "avg_delay")
 

@@ -75,21 +75,6 @@ def read_flight_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def arrival_delay(flights: DataFrame | None = None) -> Column:
-    """The known arrival delay in minutes (INT), NULL when unknown."""
-    return strict_int("arr_delay")
-
-
-def departure_delay() -> Column:
-    """The known departure delay in minutes (INT), NULL when unknown."""
-    return strict_int("dep_delay")
-
-
-def is_record(c: str = "year") -> Column:
-    """True for flight records, false for header lines (year not digits)."""
-    return is_digits(c)
-
-
 def reject_reason() -> Column:
     """Why a delivered line cannot be loaded, or NULL when it can.
 

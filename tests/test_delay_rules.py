@@ -114,3 +114,36 @@ def test_reject_reasons_and_repeats(spark):
     assert [(r.tail_num, r.n_copies, r.n_lines) for r in reps] == [("N2", 2, 2)]
     firsts = quality.first_delivered_copies(f).where("tail_num = 'N2'").collect()
     assert [r.line_no for r in firsts] == [5]
+
+
+def test_average_rank_is_the_same_for_any_slicing(spark):
+    import random
+
+    rnd = random.Random(7)
+    values = [rnd.randint(-20, 20) for _ in range(500)]
+    pts = spark.createDataFrame([(v,) for v in values], "x int")
+    want = {}
+    for v in set(values):
+        below = sum(1 for u in values if u < v)
+        copies = values.count(v)
+        want[v] = 2 * below + copies + 1
+    for splits in (1, 3, 16):
+        got = {r[0]: r[1] for r in correlation.doubled_average_rank(pts, "x", splits).collect()}
+        assert got == want
+
+
+def test_registry_conflicts_need_two_distinct_years(spark):
+    # Invented registry lines: N1 has two years, N2 repeats one year, N3 has one year and a None.
+    lines = [
+        "tailnum,type,manufacturer,issue_date,model,status,aircraft_type,engine_type,year",
+        "N1,t,m,d,x,s,a,e,1990",
+        "N1,t,m,d,x,s,a,e,1994",
+        '"N1",t,"m, inc",d,x,s,a,e,1990',
+        "N2,t,m,d,x,s,a,e,2000",
+        "N2,t,m,d,x,s,a,e,2000",
+        "N3,t,m,d,x,s,a,e,2001",
+        "N3,t,m,d,x,s,a,e,None",
+        "N1",
+    ]
+    got = [tuple(r) for r in quality.registry_conflicts(plane_table(spark, lines)).collect()]
+    assert got == [("N1", 4, [1990, 1994])]
