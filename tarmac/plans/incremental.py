@@ -14,6 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,11 +34,12 @@ class LoadPaths:
 
 
 def _ledger(lines: DataFrame, ledger_path: str) -> DataFrame | None:
+    """Files recorded as loaded, or None before the first batch has been recorded."""
     spark = lines.sparkSession
     try:
         return spark.read.parquet(ledger_path).select("src_file").distinct()
-    except Exception as err:  # the ledger does not exist before the first batch
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
 
