@@ -4,7 +4,10 @@ Every measure here is one ``groupBy`` with partial (map-side) aggregation: each
 task folds its rows into one running total per key before the shuffle, so a hub
 airport holding a large share of all rows costs no more shuffle volume than a
 small one. Sum and count of the same key are computed in one pass, never as two
-aggregations joined afterwards.
+aggregations joined afterwards. Rows with unknown delays are not filtered out
+first: ``count`` and ``sum`` skip NULLs, and keys left without a known (or late)
+delay are dropped after the aggregation, so the delay text is parsed once per
+row instead of once in a filter and again in the aggregate.
 
 The delay rules:
 
@@ -40,17 +43,21 @@ def departure_delay() -> Column:
     return strict_int("dep_delay")
 
 
+def _delays(flights: DataFrame, keys: str | Sequence[str], delay: Column | None) -> DataFrame:
+    d = arrival_delay() if delay is None else delay
+    return flights.select(*_keys(keys), d.alias("_d"))
+
+
 def late_total_by(
     flights: DataFrame, keys: str | Sequence[str], delay: Column | None = None,
     name: str = "total_delay",
 ) -> DataFrame:
     """Sum of late minutes per key; keys with no late flight are absent. BIGINT sums."""
-    d = arrival_delay() if delay is None else delay
     return (
-        flights.select(*_keys(keys), late_minutes(d).alias("_late"))
-        .where(F.col("_late").isNotNull())
+        _delays(flights, keys, delay)
         .groupBy(*_keys(keys))
-        .agg(F.sum("_late").cast("bigint").alias(name))
+        .agg(F.sum(late_minutes("_d")).cast("bigint").alias(name))
+        .where(F.col(name).isNotNull())
     )
 
 
@@ -58,12 +65,11 @@ def known_count_by(
     flights: DataFrame, keys: str | Sequence[str], delay: Column | None = None
 ) -> DataFrame:
     """Number of flights with a known delay per key, late or not."""
-    d = arrival_delay() if delay is None else delay
     return (
-        flights.select(*_keys(keys), d.alias("_d"))
-        .where(F.col("_d").isNotNull())
+        _delays(flights, keys, delay)
         .groupBy(*_keys(keys))
-        .agg(F.count(F.lit(1)).alias("n_flights"))
+        .agg(F.count("_d").alias("n_flights"))
+        .where(F.col("n_flights") > 0)
     )
 
 
@@ -71,13 +77,7 @@ def clamped_total_by(
     flights: DataFrame, keys: str | Sequence[str], delay: Column | None = None
 ) -> DataFrame:
     """Sum of known delays per key with negatives counted as 0 (so it can be 0)."""
-    d = arrival_delay() if delay is None else delay
-    return (
-        flights.select(*_keys(keys), d.alias("_d"))
-        .where(F.col("_d").isNotNull())
-        .groupBy(*_keys(keys))
-        .agg(F.sum(clamp_non_negative("_d")).cast("bigint").alias("total_delay"))
-    )
+    return clamped_sum_and_count_by(flights, keys, delay).select(*_keys(keys), "total_delay")
 
 
 def late_sum_and_count_by(
@@ -88,14 +88,12 @@ def late_sum_and_count_by(
     One aggregation gives both measures; keys that were never late lack a total
     and drop out, as an inner join of the two measures would make them.
     """
-    d = arrival_delay() if delay is None else delay
     return (
-        flights.select(*_keys(keys), d.alias("_d"))
-        .where(F.col("_d").isNotNull())
+        _delays(flights, keys, delay)
         .groupBy(*_keys(keys))
         .agg(
             F.sum(late_minutes("_d")).cast("bigint").alias("total_delay"),
-            F.count(F.lit(1)).alias("n_flights"),
+            F.count("_d").alias("n_flights"),
         )
         .where(F.col("total_delay").isNotNull())
     )
@@ -114,15 +112,14 @@ def clamped_sum_and_count_by(
     flights: DataFrame, keys: str | Sequence[str], delay: Column | None = None
 ) -> DataFrame:
     """Clamped delay total and known-delay count per key with at least one known delay."""
-    d = arrival_delay() if delay is None else delay
     return (
-        flights.select(*_keys(keys), d.alias("_d"))
-        .where(F.col("_d").isNotNull())
+        _delays(flights, keys, delay)
         .groupBy(*_keys(keys))
         .agg(
             F.sum(clamp_non_negative("_d")).cast("bigint").alias("total_delay"),
-            F.count(F.lit(1)).alias("n_flights"),
+            F.count("_d").alias("n_flights"),
         )
+        .where(F.col("n_flights") > 0)
     )
 
 
@@ -140,15 +137,14 @@ def delay_summary_by(
 ) -> DataFrame:
     """Per key with a known delay: ``n_flights``, ``total_delay`` (late minutes, 0 when
     none) and ``avg_delay`` (total divided by count, truncated)."""
-    d = arrival_delay() if delay is None else delay
     return (
-        flights.select(*_keys(keys), d.alias("_d"))
-        .where(F.col("_d").isNotNull())
+        _delays(flights, keys, delay)
         .groupBy(*_keys(keys))
         .agg(
-            F.count(F.lit(1)).alias("n_flights"),
+            F.count("_d").alias("n_flights"),
             F.coalesce(F.sum(late_minutes("_d")), F.lit(0)).cast("bigint").alias("total_delay"),
         )
+        .where(F.col("n_flights") > 0)
         .select(
             *_keys(keys),
             "n_flights",
@@ -169,10 +165,10 @@ def late_totals_both_by(flights: DataFrame, keys: str | Sequence[str]) -> DataFr
             late_minutes(departure_delay()).alias("_dep"),
             late_minutes(arrival_delay()).alias("_arr"),
         )
-        .where(F.col("_dep").isNotNull() | F.col("_arr").isNotNull())
         .groupBy(*_keys(keys))
         .agg(
             F.sum("_dep").cast("bigint").alias("dep_delay_total"),
             F.sum("_arr").cast("bigint").alias("arr_delay_total"),
         )
+        .where(F.col("dep_delay_total").isNotNull() | F.col("arr_delay_total").isNotNull())
     )

@@ -73,5 +73,6 @@ def test_correlation_aggregates_before_the_registry_join(spark, data_root, capsy
     text = plan_text(aircraft.delay_age_correlation(spark, str(data_root / "sf0.01")), capsys)
     tree = text.split("== Physical Plan ==")[1].strip().split("\n\n")[0].splitlines()
     join = next(i for i, line in enumerate(tree) if "Join Inner" in line)
-    assert "HashAggregate" in tree[join + 1], "the flight side of the join is the per-aircraft aggregate"
+    child = next(line for line in tree[join + 1 :] if not re.search(r"(Project|Filter) \(", line))
+    assert "HashAggregate" in child, "the flight side of the join is the per-aircraft aggregate"
     assert "ReadSchema: struct<tail_num:string,arr_delay:string>" in text

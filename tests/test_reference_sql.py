@@ -16,9 +16,11 @@ SQL = reference_queries()
 
 
 def job(name: str):
+    """The plan function named ``name`` (defined in a plan module, not imported into it)."""
     for m in MODULES:
-        if hasattr(m, name):
-            return getattr(m, name)
+        fn = getattr(m, name, None)
+        if callable(fn) and fn.__module__ == m.__name__:
+            return fn
     raise KeyError(name)
 
 
