@@ -52,8 +52,7 @@ def late_row_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def hub_reachability_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fewest legs from the busiest origin to every airport reachable from it."""
     records = inputs.flights(spark, data_dir).where(is_digits("year"))
-    records = records.where(F.col("origin").isNotNull() & F.col("dest").isNotNull())
-    return graph.hops_from(graph.route_edges(records), graph.busiest_origin(records))
+    return graph.hops_from_busiest_origin(records)
 
 
 def approx_delay_quantiles_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
