@@ -83,3 +83,21 @@ def test_incremental_load_resumes_without_loss_or_duplicates(spark):
                    ("c.csv", 1), ("c.csv", 2), ("c.csv", 3), ("c.csv", 4)]
     rejects = spark.read.parquet(paths.rejects).select("src_file", "line_no", "reason").collect()
     assert [tuple(r) for r in rejects] == [("c.csv", 5, "bad_arr_delay")]
+
+
+def test_flight_load_replaces_and_partitions(spark, data_root):
+    from tarmac.plans import delay_reports, loads
+
+    data_dir = str(data_root / "sf0.001")
+    first = loads.flight_records_ingest(spark, data_dir).count()
+    again = loads.flight_records_ingest(spark, data_dir)
+    assert again.count() == first
+    parts = {c.name for c in spark.catalog.listColumns("flight_data.flights") if c.isPartition}
+    assert parts == {"year", "month"}
+    rejects = spark.table("flight_data.flight_rejects")
+    assert {r.reason for r in rejects.select("reason").distinct().collect()} <= {
+        "header", "bad_arr_delay", "bad_dep_delay",
+    }
+    report = delay_reports.airport_delay_report(spark, data_dir)
+    assert spark.catalog.tableExists("flight_data.airport_delay_report")
+    assert report.count() == spark.table("flight_data.airport_delay_report").count()
