@@ -22,8 +22,13 @@ def vector_dots(pairs: DataFrame, key: str, left: str, right: str) -> DataFrame:
 
 
 def _pair_shapes(rows: DataFrame) -> DataFrame:
-    """Per pair: whether its rows form a valid ``m x k`` by ``k x n`` product."""
-    per_row = rows.groupBy("pair_id", "side", "row_idx").agg(
+    """Per pair: whether its L and R rows form a valid ``m x k`` by ``k x n`` product.
+
+    Rows whose side is neither ``L`` nor ``R`` take no part; a pair with no
+    such rows at all is listed as invalid.
+    """
+    factors = rows.where(F.col("side").isin("L", "R"))
+    per_row = factors.groupBy("pair_id", "side", "row_idx").agg(
         F.count(F.lit(1)).alias("_versions"),
         F.max(F.coalesce(has_null_entry(F.col("vals")), F.lit(True)).cast("int")).alias("_bad"),
         F.min(F.size("vals")).alias("_len"),
@@ -41,20 +46,21 @@ def _pair_shapes(rows: DataFrame) -> DataFrame:
         F.max(F.when(is_r, F.col("row_idx"))).alias("r_max"),
         F.min(F.when(is_r, F.col("_len"))).alias("n_min"),
         F.max(F.when(is_r, F.col("_len"))).alias("n_max"),
-        F.sum((~is_l & ~is_r).cast("int")).alias("n_other"),
     )
     k = F.col("k_min")
     valid = (
         (F.col("max_versions") == 1)
         & (F.col("any_bad") == 0)
-        & (F.col("n_other") == 0)
         & (F.col("n_left") >= 1)
         & (F.col("k_min") == F.col("k_max"))
         & (F.col("n_right") == k)
         & ((k == 0) | ((F.col("r_min") == 0) & (F.col("r_max") == k - 1)))
         & ((F.col("n_right") == 0) | (F.col("n_min") == F.col("n_max")))
     )
-    return shapes.select("pair_id", F.coalesce(valid, F.lit(False)).alias("shape_ok"))
+    pairs = rows.select("pair_id").distinct()
+    return pairs.join(shapes.select("pair_id", valid.alias("_valid")), "pair_id", "left").select(
+        "pair_id", F.coalesce(F.col("_valid"), F.lit(False)).alias("shape_ok")
+    )
 
 
 def matrix_products(rows: DataFrame) -> DataFrame:

@@ -41,9 +41,10 @@ def test_null_flags_and_default(spark, data_root, dataset):
 
 def python_products(rows):
     """Reference product per pair, following the validity rules literally."""
-    pairs = {}
+    pairs = {p: [] for p, _, _, _ in rows}
     for pair_id, side, idx, vals in set((p, s, i, tuple(v) if v is not None else None) for p, s, i, v in rows):
-        pairs.setdefault(pair_id, []).append((side, idx, vals))
+        if side in ("L", "R"):
+            pairs[pair_id].append((side, idx, vals))
     out = {}
     for pid, items in pairs.items():
         versions = {}
@@ -53,7 +54,6 @@ def python_products(rows):
         ok = ok and all(v[0] is not None and None not in v[0] for v in versions.values())
         left = {i: v[0] for (s, i), v in versions.items() if s == "L"}
         right = {i: v[0] for (s, i), v in versions.items() if s == "R"}
-        ok = ok and all(s in ("L", "R") for s, _ in versions)
         ok = ok and len(left) >= 1
         if ok:
             ks = {len(v) for v in left.values()}
@@ -94,6 +94,8 @@ def test_matrix_multiply_small_cases(spark):
         (5, "L", 0, [1]), (5, "L", 0, [1]), (5, "R", 0, [3]),
         (6, "R", 0, [1]),
         (7, "L", 0, [1, None]), (7, "R", 0, [1]), (7, "R", 1, [1]),
+        (8, "L", 0, [2]), (8, "R", 0, [5]), (8, "X", 0, [9, 9]),
+        (9, "X", 0, [1]),
     ]
     df = spark.createDataFrame(rows, "pair_id long, side string, row_idx long, vals array<int>")
     got = {(r.pair_id, r.row_idx): (r.vals, r.ok) for r in linalg.matrix_products(df).collect()}
@@ -105,4 +107,6 @@ def test_matrix_multiply_small_cases(spark):
         (5, 0): ([3], True),
         (6, None): (None, False),
         (7, None): (None, False),
+        (8, 0): ([10], True),
+        (9, None): (None, False),
     }
