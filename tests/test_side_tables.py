@@ -110,3 +110,16 @@ def test_matrix_multiply_small_cases(spark):
         (8, 0): ([10], True),
         (9, None): (None, False),
     }
+
+
+def test_matrix_product_same_with_and_without_broadcast(spark, data_root):
+    data_dir = str(data_root / "odd")
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "-1")
+        shuffled = sorted(map(tuple, side_tables.matrix_multiply(spark, data_dir).collect()), key=repr)
+    finally:
+        spark.conf.set(key, before)
+    broadcast = sorted(map(tuple, side_tables.matrix_multiply(spark, data_dir).collect()), key=repr)
+    assert shuffled == broadcast and len(broadcast) > 0
