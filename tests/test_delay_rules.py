@@ -147,3 +147,15 @@ def test_registry_conflicts_need_two_distinct_years(spark):
     ]
     got = [tuple(r) for r in quality.registry_conflicts(plane_table(spark, lines)).collect()]
     assert got == [("N1", 4, [1990, 1994])]
+
+
+def test_short_registry_lines_and_named_report(spark):
+    from tarmac.operators import records
+
+    kept = records.drop_short_records(plane_table(spark), ["src_file", "line_no"])
+    assert sorted(r.line_no for r in kept.collect()) == [1, 2, 3, 4, 6]  # N5 and N7 drop
+    f = flight_lines(flights_table(spark))
+    means = delays.late_mean_by(f, "origin")
+    names = airport_names(airport_table(spark))
+    report = means.join(names, means["origin"] == names["iata"]).select("airport", "avg_delay")
+    assert sorted(tuple(r) for r in report.collect()) == [("Alpha Field", 5), ("Charlie, Regional", 13)]
