@@ -111,7 +111,9 @@ def matrix_products(rows: DataFrame) -> DataFrame:
     right-factor row to each.
     """
     rows = rows.dropDuplicates(["pair_id", "side", "row_idx", "vals"])
-    shapes = _pair_shapes(rows)
+    # One row per pair, written once: the size check, the valid-pair filter and
+    # the invalid-pair rows all read it.
+    shapes = cut_lineage(_pair_shapes(rows))
     ok_pairs = shapes.where("shape_ok").select("pair_id")
 
     right = (
