@@ -3,7 +3,7 @@
     python -m tarmac JOB DATA_DIR [--out PATH] [--show N]
 
 Without ``--out`` the first N rows are printed; with it the result is written
-as Parquet to PATH (replacing what is there). ``python -m tarmac --list``
+as Parquet to PATH, which must not exist yet. ``python -m tarmac --list``
 lists the jobs.
 """
 
@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m tarmac", description="Run a tarmac job.")
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")
-    parser.add_argument("--out", help="write the result as Parquet to this path")
+    parser.add_argument("--out", help="write the result as Parquet to this new path")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -48,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"tarmac {args.job}").getOrCreate()
     result = available[args.job](spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

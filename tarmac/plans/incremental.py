@@ -1,16 +1,17 @@
 """Incremental, restartable load of delivered flight files.
 
-Each delivered file is the unit of work. A ledger table records the files whose
-lines are in the typed table; a run loads the files missing from the ledger in
-arrival order, a few files per batch, and records each batch in the ledger only
-after its rows are written. Rows are written into a partition per file with
-dynamic partition overwrite, so a batch that is interrupted after writing but
-before the ledger update is simply written again on restart: a restart after a
-stop at any point neither loses nor duplicates a line.
+Each delivered file is the unit of work. A run loads the files missing from a
+ledger in arrival order, a few files per batch. Every batch writes its rows
+under a new load id (nothing is ever overwritten or deleted) and is recorded
+in the ledger, with its load id, only after its rows are written. Readers keep
+the rows of recorded load ids only, so the rows of a batch interrupted before
+its ledger entry stay invisible and the file is loaded again on restart: a
+restart after a stop at any point neither loses nor duplicates a line.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -22,6 +23,8 @@ from tarmac.sources.flights import DELIVERY_COLUMNS, FLIGHT_FIELDS, reject_reaso
 
 # Typed-table columns in their published order.
 TYPED_COLUMNS = DELIVERY_COLUMNS + FLIGHT_FIELDS
+# Partition column naming the batch that wrote a row.
+LOAD_ID = "load_id"
 
 
 @dataclass(frozen=True)
@@ -33,11 +36,9 @@ class LoadPaths:
     ledger: str
 
 
-def _ledger(lines: DataFrame, ledger_path: str) -> DataFrame | None:
-    """Files recorded as loaded, or None before the first batch has been recorded."""
-    spark = lines.sparkSession
+def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(ledger_path).select("src_file").distinct()
+        return spark.read.parquet(path)
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
             return None
@@ -51,9 +52,9 @@ def pending_files(lines: DataFrame, ledger_path: str) -> list[str]:
     themselves stay on the executors.
     """
     files = lines.groupBy("src_file").agg(F.min("received_at").alias("received_at"))
-    done = _ledger(lines, ledger_path)
+    done = _read_if_present(lines.sparkSession, ledger_path)
     if done is not None:
-        files = files.join(done, "src_file", "left_anti")
+        files = files.join(done.select("src_file").distinct(), "src_file", "left_anti")
     ordered = files.orderBy("received_at", "src_file").select("src_file")
     return [r.src_file for r in ordered.toLocalIterator()]
 
@@ -62,14 +63,15 @@ def _write_batch(lines: DataFrame, files: list[str], paths: LoadPaths) -> None:
     # The batch (a few delivered files) is read once and kept for its three writes.
     batch = lines.where(F.col("src_file").isin(files)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_rows(batch, paths)
-        record_files(batch, paths)
+        load_id = write_rows(batch, paths)
+        record_files(batch, paths, load_id)
     finally:
         batch.unpersist()
 
 
-def write_rows(batch: DataFrame, paths: LoadPaths) -> None:
-    """Write the typed rows and rejects of ``batch``, replacing its files' partitions."""
+def write_rows(batch: DataFrame, paths: LoadPaths) -> str:
+    """Append the typed rows and rejects of ``batch`` under a new load id; return the id."""
+    load_id = uuid.uuid4().hex
     checked = batch.withColumn("_reason", reject_reason())
     typed = (
         checked.where(F.col("_reason").isNull())
@@ -80,19 +82,16 @@ def write_rows(batch: DataFrame, paths: LoadPaths) -> None:
         "src_file", "line_no", F.col("_reason").alias("reason")
     )
     for df, path in ((typed, paths.table), (rejects, paths.rejects)):
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("src_file")
-            .parquet(path)
-        )
+        df.withColumn(LOAD_ID, F.lit(load_id)).write.mode("append").partitionBy(LOAD_ID).parquet(path)
+    return load_id
 
 
-def record_files(batch: DataFrame, paths: LoadPaths) -> None:
+def record_files(batch: DataFrame, paths: LoadPaths, load_id: str) -> None:
     """Append the files of ``batch`` to the ledger; run only after their rows are written."""
     done = (
         batch.groupBy("src_file")
         .agg(F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("n_lines"))
+        .withColumn(LOAD_ID, F.lit(load_id))
         .withColumn("loaded_at", F.current_timestamp())
     )
     done.write.mode("append").parquet(paths.ledger)
@@ -118,7 +117,20 @@ def load_pending(
     return loaded
 
 
+def _recorded(spark: SparkSession, path: str, paths: LoadPaths) -> DataFrame:
+    rows = spark.read.parquet(path)
+    ledger = spark.read.parquet(paths.ledger).select(
+        F.col(LOAD_ID).cast("string").alias(LOAD_ID), "src_file"
+    )
+    rows = rows.withColumn(LOAD_ID, F.col(LOAD_ID).cast("string"))
+    return rows.join(ledger, [LOAD_ID, "src_file"], "left_semi").drop(LOAD_ID)
+
+
 def read_loaded(spark: SparkSession, paths: LoadPaths) -> DataFrame:
     """The typed table of an incremental load, one row per loaded (src_file, line_no)."""
-    loaded = spark.read.parquet(paths.table)
-    return loaded.withColumn("src_file", F.col("src_file").cast("string")).select(*TYPED_COLUMNS)
+    return _recorded(spark, paths.table, paths).select(*TYPED_COLUMNS)
+
+
+def read_rejects(spark: SparkSession, paths: LoadPaths) -> DataFrame:
+    """The reject table of an incremental load: file, line and reason."""
+    return _recorded(spark, paths.rejects, paths).select("src_file", "line_no", "reason")

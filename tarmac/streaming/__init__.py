@@ -5,6 +5,7 @@ from tarmac.streaming.flights import (
     daily_origin_counts,
     hourly_departures,
     latest_by_key,
+    read_batches,
     read_landed_lines,
     read_typed_load,
     running_late_mean_by_origin,
@@ -17,6 +18,7 @@ __all__ = [
     "daily_origin_counts",
     "hourly_departures",
     "latest_by_key",
+    "read_batches",
     "read_landed_lines",
     "read_typed_load",
     "running_late_mean_by_origin",

@@ -3,13 +3,14 @@
 Delivered files land in a folder; the file source picks them up in arrival
 (modification-time) order and records every file it has read in its
 checkpoint, so a restarted query continues with the next file. Results are
-written through ``foreachBatch`` into one sub-folder per micro-batch id,
-overwritten if the batch is replayed after a failure: the output is
-exactly-once without a transactional table format.
+written through ``foreachBatch`` into a new folder per micro-batch and write
+attempt, never over earlier output; readers keep one attempt per micro-batch,
+so the output is exactly-once without a transactional table format.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,8 +38,9 @@ LANDED_SCHEMA = T.StructType(
     ]
     + [T.StructField(n, T.StringType()) for n in FLIGHT_FIELDS]
 )
-# Column holding the micro-batch id in changelog folders.
+# Folder levels of a foreachBatch output: the micro-batch id and the write attempt.
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
 # How long after a delivery a copy of one of its lines may still arrive.
 REDELIVERY_WINDOW = "7 days"
 
@@ -60,15 +62,21 @@ def read_landed_lines(
 
 
 def _batch_writer(outputs: dict[str, Callable[[DataFrame], DataFrame]]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each output to ``<path>/batch_id=<id>``."""
+    """A ``foreachBatch`` function writing each output to ``<path>/batch_id=<id>/attempt=<new>``.
+
+    Nothing is overwritten: a micro-batch replayed after a failure writes a
+    second attempt next to the first, and readers keep one attempt per batch.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        attempt = f"a{uuid.uuid4().hex}"
         keep = len(outputs) > 1
         if keep:
             batch.persist()
         try:
             for path, make in outputs.items():
-                make(batch).write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+                folder = f"{path}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}"
+                make(batch).write.parquet(folder)
         finally:
             if keep:
                 batch.unpersist()
@@ -76,6 +84,23 @@ def _batch_writer(outputs: dict[str, Callable[[DataFrame], DataFrame]]) -> Calla
     return write
 
 
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Rows written by a ``foreachBatch`` writer, one attempt per micro-batch.
+
+    A write becomes visible only when its job commits, so every visible
+    attempt is complete; when a replayed batch left two, the first by name is
+    kept. The result keeps the ``batch_id`` column.
+    """
+    written = spark.read.parquet(path)
+    chosen = (
+        written.select(BATCH_COLUMN, ATTEMPT_COLUMN)
+        .distinct()
+        .groupBy(BATCH_COLUMN)
+        .agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
+    )
+    return written.join(chosen, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").drop(ATTEMPT_COLUMN)
+
+
 def start_typed_load(
     lines: DataFrame, table_path: str, rejects_path: str, checkpoint: str, **trigger
 ) -> StreamingQuery:
@@ -106,7 +131,7 @@ def start_typed_load(
 
 def read_typed_load(spark: SparkSession, table_path: str) -> DataFrame:
     """The typed table written by ``start_typed_load``."""
-    return spark.read.parquet(table_path).drop(BATCH_COLUMN).select(
+    return read_batches(spark, table_path).drop(BATCH_COLUMN).select(
         *DELIVERY_COLUMNS, *FLIGHT_FIELDS
     )
 
@@ -130,7 +155,7 @@ def latest_by_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFr
     ``max_by`` is an aggregate with a partial step, so a key updated in many
     batches folds inside each task before the shuffle.
     """
-    log = spark.read.parquet(path)
+    log = read_batches(spark, path)
     values = [c for c in log.columns if c not in (*keys, BATCH_COLUMN)]
     latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

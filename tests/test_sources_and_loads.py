@@ -81,7 +81,7 @@ def test_incremental_load_resumes_without_loss_or_duplicates(spark):
     got = sorted((r.src_file, r.line_no) for r in incremental.read_loaded(spark, paths).collect())
     assert got == [("a.csv", 1), ("a.csv", 2), ("a.csv", 3), ("b.csv", 1), ("b.csv", 2),
                    ("c.csv", 1), ("c.csv", 2), ("c.csv", 3), ("c.csv", 4)]
-    rejects = spark.read.parquet(paths.rejects).select("src_file", "line_no", "reason").collect()
+    rejects = incremental.read_rejects(spark, paths).collect()
     assert [tuple(r) for r in rejects] == [("c.csv", 5, "bad_arr_delay")]
 
 

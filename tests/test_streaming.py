@@ -62,7 +62,7 @@ def test_typed_load_drops_redelivered_lines_and_keeps_rejects(spark):
     run(spark, folder, start)
     typed = streaming.read_typed_load(spark, f"{folder}/t")
     assert sorted((r.line_no, r.arr_delay, r.dep_delay) for r in typed.collect()) == [(1, 10, 0), (3, 3, None)]
-    rejects = spark.read.parquet(f"{folder}/r").select("src_file", "line_no", "reason").collect()
+    rejects = streaming.read_batches(spark, f"{folder}/r").select("src_file", "line_no", "reason").collect()
     assert [tuple(r) for r in rejects] == [("a.csv", 2, "bad_arr_delay")]
 
 
@@ -89,3 +89,16 @@ def test_hourly_windows_drop_rows_too_far_behind(spark):
         for r in streaming.latest_by_key(spark, f"{folder}/out", ["hour_start", "origin"]).collect()
     }
     assert got == {(dt.datetime(2008, 1, 10, 10), 2), (dt.datetime(2008, 1, 10, 9), 1)}
+
+
+def test_replayed_batch_is_read_once(spark):
+    from tarmac.streaming.flights import _batch_writer
+
+    folder = tempfile.mkdtemp(prefix="run-")
+    write = _batch_writer({f"{folder}/out": lambda b: b})
+    batch = spark.createDataFrame([("AAA", 1), ("BBB", 2)], "origin string, n long")
+    write(batch, 0)
+    write(batch, 0)  # the same micro-batch written again after a failure
+    write(batch.limit(1), 1)
+    got = sorted(tuple(r) for r in streaming.read_batches(spark, f"{folder}/out").select("origin", "n", "batch_id").collect())
+    assert got == [("AAA", 1, 0), ("AAA", 1, 1), ("BBB", 2, 0)]
