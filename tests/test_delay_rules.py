@@ -159,3 +159,13 @@ def test_short_registry_lines_and_named_report(spark):
     names = airport_names(airport_table(spark))
     report = means.join(names, means["origin"] == names["iata"]).select("airport", "avg_delay")
     assert sorted(tuple(r) for r in report.collect()) == [("Alpha Field", 5), ("Charlie, Regional", 13)]
+
+
+def test_average_rank_with_a_hot_value(spark):
+    # A third of all points share one value, as a hub airport's age might.
+    values = [5] * 300 + list(range(600))
+    pts = spark.createDataFrame([(v,) for v in values], "x int")
+    got = {r[0]: r[1] for r in correlation.doubled_average_rank(pts, "x", 8).collect()}
+    below5 = sum(1 for v in values if v < 5)
+    assert got[5] == 2 * below5 + values.count(5) + 1
+    assert got[599] == 2 * (len(values) - 1) + 1 + 1
