@@ -169,3 +169,21 @@ def test_average_rank_with_a_hot_value(spark):
     below5 = sum(1 for v in values if v < 5)
     assert got[5] == 2 * below5 + values.count(5) + 1
     assert got[599] == 2 * (len(values) - 1) + 1 + 1
+
+
+def test_hot_record_dedupe_keeps_the_first_arrival(spark):
+    import datetime as dt
+
+    from tests.flights_fixture import DELIVERED, flight_row
+
+    rows = []
+    for i in range(900):  # one record delivered 900 times: three files, 300 lines each
+        r = list(flight_row(1 + i % 300, "N1", "5", "0", "AAA", "BBB", src=f"f{i // 300}.csv"))
+        r[2] = dt.datetime(2008, 3, 1) + dt.timedelta(hours=i // 300)
+        rows.append(tuple(r))
+    rows.append(flight_row(7, "N2", "1", "0", "AAA", "BBB", src="f9.csv"))
+    f = flight_lines(spark.createDataFrame(rows, DELIVERED).repartition(8))
+    firsts = {r.tail_num: (r.src_file, r.line_no) for r in quality.first_delivered_copies(f).collect()}
+    assert firsts == {"N1": ("f0.csv", 1), "N2": ("f9.csv", 7)}
+    reps = [(r.tail_num, r.n_copies, r.n_lines) for r in quality.repeated_records(f).collect()]
+    assert reps == [("N1", 900, 900)]
