@@ -37,7 +37,9 @@ def overwrite_table(
     """Create or replace the managed table ``database.table`` with ``df``; read it back.
 
     Rows and schema are both replaced, never appended, so running a job twice
-    leaves what running it once does. The read-back keeps ``df``'s column order
+    leaves what running it once does. The table's folder belongs to the
+    catalog (it is a managed table), and replacing the table is the purpose of
+    the jobs that call this; no folder given by a caller is ever cleared. The read-back keeps ``df``'s column order
     (partition columns would otherwise move to the end).
     """
     spark = df.sparkSession
