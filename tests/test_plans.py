@@ -76,3 +76,8 @@ def test_correlation_aggregates_before_the_registry_join(spark, data_root, capsy
     child = next(line for line in tree[join + 1 :] if not re.search(r"(Project|Filter) \(", line))
     assert "HashAggregate" in child, "the flight side of the join is the per-aircraft aggregate"
     assert "ReadSchema: struct<tail_num:string,arr_delay:string>" in text
+
+
+def test_filters_reach_the_parquet_scan(spark, data_root, capsys):
+    text = plan_text(data_quality.unregistered_tail_numbers(spark, str(data_root / "sf0.01")), capsys)
+    assert re.search(r"PushedFilters: \[[^\]]*IsNotNull\(tail_num\)", text)
