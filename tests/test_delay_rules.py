@@ -187,3 +187,14 @@ def test_hot_record_dedupe_keeps_the_first_arrival(spark):
     assert firsts == {"N1": ("f0.csv", 1), "N2": ("f9.csv", 7)}
     reps = [(r.tail_num, r.n_copies, r.n_lines) for r in quality.repeated_records(f).collect()]
     assert reps == [("N1", 900, 900)]
+
+
+def test_fields_are_taken_by_position_not_by_name(spark):
+    df = flights_table(spark)
+    renamed = df.toDF(*[f"c{i}" for i in range(len(df.columns))])  # a feed with other column names
+    got = sorted(delays.late_mean_by(flight_lines(renamed), "origin").collect())
+    assert got == sorted(delays.late_mean_by(flight_lines(df), "origin").collect())
+    import pytest
+
+    with pytest.raises(ValueError):
+        flight_lines(df.select("src_file", "line_no"))
