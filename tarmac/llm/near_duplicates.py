@@ -5,9 +5,10 @@
    taken in one common order, the first n - ceil(t * n) + 1. Documents that
    share such a shingle meet in the tile of the smallest id that has it.
 3. Tiles are banded by size: documents sorted by size meet only those large
-   enough. Hashed bitmaps bound the overlap of a pair from above; pairs that
-   may reach the threshold are decided by intersecting the sorted sets. A tile
-   reports no more links than it needs to connect what belongs together.
+   enough. Hashed bitmaps bound the overlap of a pair from above. Only documents
+   left with a possible partner send their sets to the tile, where sorted sets
+   are intersected. A tile reports no more links than it needs to connect what
+   belongs together.
 4. Linked ids are contracted to components.
 """
 
@@ -57,12 +58,13 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for s in text_slices(batches, "text"):
             found = words(s.data, s.at)
-            sizes, first, second, keys = [], [], [], []
+            sizes, first, second, keys, maps = [], [], [], [], []
             for i in range(s.rows.num_rows):
                 own = shingle_set(found, i, n)
                 sizes.append(len(own))
                 first.append(int(np.add.reduce(mixed(own)).view(np.int64)))
                 second.append(int(np.bitwise_xor.reduce(mixed(own + np.uint64(7))).view(np.int64)))
+                maps.append(bitmap(own).tobytes())
                 length = len(own) - (percent * len(own) + 99) // 100 + 1 if len(own) else 0
                 if len(common):
                     place = np.minimum(np.searchsorted(common, own), len(common) - 1)
@@ -73,25 +75,77 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
             yield pa.record_batch([
                 s.rows.column(0), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()),
                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys), pa.int64())),
-            ], names=["doc_id", "n_shingles", "fp1", "fp2", "keys"])
-
-    return docs.mapInArrow(sign, "doc_id long, n_shingles long, fp1 long, fp2 long, keys array<long>")
-
-
-def _tile_members(classes: DataFrame) -> DataFrame:
-    """(doc_id, tiles) for every document that shares a key with another."""
+                pa.array(maps, pa.binary()),
+            ], names=["doc_id", "n_shingles", "fp1", "fp2", "keys", "bitmap"])
+
+    return docs.mapInArrow(sign, "doc_id long, n_shingles long, fp1 long, fp2 long, keys array<long>, bitmap binary")
+
+
+def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list[tuple]]]:
+    """Tiles (leader, i, j) with the other columns of their rows, from rows sorted by tile."""
+    tile, rows = None, []
+    for batch in batches:
+        for key, row in zip(zip(*(c.to_pylist() for c in batch.columns[:3])), zip(*(c.to_pylist() for c in batch.columns[3:]))):
+            if key != tile and rows:
+                yield tile, rows
+                rows = []
+            tile = key
+            rows.append(row)
+    if rows:
+        yield tile, rows
+
+
+def _by_tile(rows: DataFrame) -> DataFrame:
+    return rows.repartition("leader", "i", "j").sortWithinPartitions("leader", "i", "j")
+
+
+def _possible(sizes: np.ndarray, maps: np.ndarray, k: int, percent: int) -> np.ndarray:
+    """Rows after k, all ordered by size, that may reach the threshold with row k."""
+    last = int(np.searchsorted(sizes, sizes[k] * 100 // percent, "right"))  # the size band
+    both = sizes[k] + sizes[k + 1 : last]
+    most = (both - np.bitwise_count(maps[k] ^ maps[k + 1 : last]).sum(1, dtype=np.int64)) // 2
+    return k + 1 + np.flatnonzero((100 + percent) * most >= percent * both)
+
+
+def _hopeful(percent: int):
+    """Documents of a tile whose bitmap leaves them a possible partner there."""
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile, rows in _grouped(batches):
+            rows.sort(key=lambda row: row[1])
+            sizes = np.array([row[1] for row in rows])
+            maps = np.frombuffer(b"".join(row[2] for row in rows), np.uint64).reshape(len(rows), -1)
+            keep = np.zeros(len(rows), bool)
+            for k in range(len(rows) - 1):
+                near = _possible(sizes, maps, k, percent)
+                keep[near] = True
+                keep[k] |= len(near) > 0
+            if keep.any():
+                ids = [row[0] for row, kept in zip(rows, keep) if kept]
+                yield pa.record_batch(
+                    [pa.array([x] * len(ids), kind) for x, kind in zip(tile, (pa.int64(), pa.int32(), pa.int32()))] + [pa.array(ids, pa.int64())],
+                    names=["leader", "i", "j", "doc_id"],
+                )
+
+    return bound
+
+
+def _tile_members(classes: DataFrame, percent: int) -> DataFrame:
+    """(doc_id, tiles) for every document that shares a key with another and may be similar to it."""
     keyed = classes.select("doc_id", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last")
     members = written(keyed.join(shared.select("key", "leader"), "key").select("leader", "doc_id").distinct(), "members")
     grid = members.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
-    return (
+    placed = (
         members.join(grid, "leader")
-        .withColumn("part", part)
+        .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("doc_id", F.struct("leader", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")).alias("tile"))
-        .groupBy("doc_id").agg(F.collect_list("tile").alias("tiles"))
+        .select("leader", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "doc_id")
+        .join(classes.select("doc_id", "n_shingles", "bitmap"), "doc_id")
+        .select("leader", "i", "j", "doc_id", "n_shingles", "bitmap")
     )
+    hopeful = _by_tile(placed).mapInArrow(_hopeful(percent), "leader long, i int, j int, doc_id long")
+    return hopeful.groupBy("doc_id").agg(F.collect_set(F.struct("leader", "i", "j")).alias("tiles"))
 
 
 def _tiled_sets(n: int):
@@ -112,22 +166,24 @@ def _tiled_sets(n: int):
     return spread
 
 
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """BITS bits, one set for every shingle."""
+    bits = np.zeros(BITS, bool)
+    bits[(shingles % np.uint64(BITS)).astype(np.int64)] = True
+    return np.packbits(bits).view(np.uint64)
+
+
 def tile_links(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect what the threshold connects within a tile."""
     order = sorted(range(len(ids)), key=lambda k: (len(sets[k]), ids[k]))
     ids, sets = [ids[k] for k in order], [sets[k] for k in order]
     sizes = np.array([len(s) for s in sets])
-    bits = np.zeros((len(sets), BITS), np.uint8)
-    for k, s in enumerate(sets):
-        bits[k, (s % np.uint64(BITS)).astype(np.int64)] = 1
-    maps = np.packbits(bits, axis=1).view(np.uint64)
+    maps = np.stack([bitmap(s) for s in sets])
     group = np.arange(len(sets))
     links = []
     for k in range(len(sets) - 1):
-        last = int(np.searchsorted(sizes, sizes[k] * 100 // percent, "right"))  # the size band
-        both = sizes[k] + sizes[k + 1 : last]
-        most = (both - np.bitwise_count(maps[k] ^ maps[k + 1 : last]).sum(1, dtype=np.int64)) // 2
-        near = k + 1 + np.flatnonzero(((100 + percent) * most >= percent * both) & (group[k + 1 : last] != group[k]))
+        near = _possible(sizes, maps, k, percent)
+        near = near[group[near] != group[k]]
         if not len(near):
             continue
         joined = np.concatenate([sets[m] for m in near])
@@ -145,19 +201,10 @@ def _links(percent: int):
     """Links of tiles whose rows arrive one tile after another."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile, ids, sets, found = None, [], [], []
-        for batch in batches:
-            keys = zip(*(batch.column(k).to_pylist() for k in range(3)))
-            for key, doc_id, own in zip(keys, batch.column(3).to_pylist(), batch.column(4)):
-                if key != tile:
-                    found += tile_links(ids, sets, percent)
-                    tile, ids, sets = key, [], []
-                ids.append(doc_id)
-                sets.append(np.frombuffer(own.as_py(), np.uint64))
-            yield pa.record_batch([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
-            found = []
-        found = tile_links(ids, sets, percent)
-        yield pa.record_batch([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
+        for _, rows in _grouped(batches):
+            found = tile_links([row[0] for row in rows], [np.frombuffer(row[1], np.uint64) for row in rows], percent)
+            if found:
+                yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*found)], names=["a", "b"])
 
     return link
 
@@ -174,13 +221,13 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_column: s
     signed = written(_signatures(docs, n, percent), "signatures")
     same = signed.where("n_shingles > 0").groupBy("n_shingles", "fp1", "fp2").agg(F.min("doc_id").alias("first"))
     first = F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc_id"))
-    classed = signed.drop("keys").join(same, ["n_shingles", "fp1", "fp2"], "left").select("doc_id", "n_shingles", first.alias("first"))
+    classed = signed.drop("keys", "bitmap").join(same, ["n_shingles", "fp1", "fp2"], "left").select("doc_id", "n_shingles", first.alias("first"))
     alone = signed.join(same.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    tiles = _tile_members(alone)
+    tiles = _tile_members(alone, percent)
     sets = docs.join(tiles, "doc_id").select("doc_id", "text", "tiles").mapInArrow(
         _tiled_sets(n), "leader long, i int, j int, doc_id long, shingles binary"
     )
-    found = sets.repartition("leader", "i", "j").sortWithinPartitions("leader", "i", "j").mapInArrow(_links(percent), "a long, b long")
+    found = _by_tile(sets).mapInArrow(_links(percent), "a long, b long")
     groups = components(found)
     return classed.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first")).alias("component_id")
