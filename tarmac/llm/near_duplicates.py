@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from tarmac.llm.components import components
 from tarmac.llm.shared import Words, documents, mixed, ngram_hashes, text_slices, words, written
 
-BITS = 1024
 # Documents of a tile; larger ones are split into a grid whose cells cover every pair.
 TILE_ROWS = 2000
 # Texts that the common shingles are read from; they only order the shingles.
@@ -99,12 +98,32 @@ def _by_tile(rows: DataFrame) -> DataFrame:
     return rows.repartition("leader", "i", "j").sortWithinPartitions("leader", "i", "j")
 
 
-def _possible(sizes: np.ndarray, maps: np.ndarray, k: int, percent: int) -> np.ndarray:
-    """Rows after k, all ordered by size, that may reach the threshold with row k."""
-    last = int(np.searchsorted(sizes, sizes[k] * 100 // percent, "right"))  # the size band
-    both = sizes[k] + sizes[k + 1 : last]
-    most = (both - np.bitwise_count(maps[k] ^ maps[k + 1 : last]).sum(1, dtype=np.int64)) // 2
-    return k + 1 + np.flatnonzero((100 + percent) * most >= percent * both)
+class Bitmaps:
+    """Bitmaps of rows ordered by size, with at least two bits for every shingle.
+
+    Rows of one size band differ by one doubling at most; the wider bitmap is
+    then folded onto the narrower, which keeps the bound.
+    """
+
+    def __init__(self, sizes: np.ndarray, maps: list[np.ndarray]):
+        self.sizes = sizes
+        self.width = np.array([len(m) for m in maps])
+        self.first = {int(w): int(np.searchsorted(self.width, w)) for w in np.unique(self.width)}
+        self.own = {w: np.stack([m for m in maps if len(m) == w]) for w in self.first}
+        self.folded = {w // 2: m[:, : w // 2] | m[:, w // 2 :] for w, m in self.own.items()}
+
+    def possible(self, k: int, percent: int) -> np.ndarray:
+        """Rows after k that may reach the threshold with row k."""
+        last = int(np.searchsorted(self.sizes, self.sizes[k] * 100 // percent, "right"))  # the size band
+        width = int(self.width[k])
+        at = self.first[width]
+        own = self.own[width][k - at]
+        others = [self.own[width][k + 1 - at : last - at]]
+        if 2 * width in self.first:
+            others.append(self.folded[width][: max(0, last - self.first[2 * width])])
+        apart = np.concatenate([np.bitwise_count(own ^ other).sum(1, dtype=np.int64) for other in others])
+        both = self.sizes[k] + self.sizes[k + 1 : last]
+        return k + 1 + np.flatnonzero((100 + percent) * ((both - apart) // 2) >= percent * both)
 
 
 def _hopeful(percent: int):
@@ -114,10 +133,10 @@ def _hopeful(percent: int):
         for tile, rows in _grouped(batches):
             rows.sort(key=lambda row: row[1])
             sizes = np.array([row[1] for row in rows])
-            maps = np.frombuffer(b"".join(row[2] for row in rows), np.uint64).reshape(len(rows), -1)
+            maps = Bitmaps(sizes, [np.frombuffer(row[2], np.uint64) for row in rows])
             keep = np.zeros(len(rows), bool)
             for k in range(len(rows) - 1):
-                near = _possible(sizes, maps, k, percent)
+                near = maps.possible(k, percent)
                 keep[near] = True
                 keep[k] |= len(near) > 0
             if keep.any():
@@ -167,9 +186,10 @@ def _tiled_sets(n: int):
 
 
 def bitmap(shingles: np.ndarray) -> np.ndarray:
-    """BITS bits, one set for every shingle."""
-    bits = np.zeros(BITS, bool)
-    bits[(shingles % np.uint64(BITS)).astype(np.int64)] = True
+    """One bit for every shingle, in a power of two of them that is at least twice their number."""
+    n = max(64, 2 << max(0, len(shingles) - 1).bit_length())
+    bits = np.zeros(n, bool)
+    bits[(shingles & np.uint64(n - 1)).astype(np.int64)] = True
     return np.packbits(bits).view(np.uint64)
 
 
@@ -178,11 +198,11 @@ def tile_links(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tup
     order = sorted(range(len(ids)), key=lambda k: (len(sets[k]), ids[k]))
     ids, sets = [ids[k] for k in order], [sets[k] for k in order]
     sizes = np.array([len(s) for s in sets])
-    maps = np.stack([bitmap(s) for s in sets])
+    maps = Bitmaps(sizes, [bitmap(s) for s in sets])
     group = np.arange(len(sets))
     links = []
     for k in range(len(sets) - 1):
-        near = _possible(sizes, maps, k, percent)
+        near = maps.possible(k, percent)
         near = near[group[near] != group[k]]
         if not len(near):
             continue
