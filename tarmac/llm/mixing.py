@@ -97,6 +97,13 @@ def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", s
     )
 
 
+def mixture(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
+    """``docs`` with every row as often as the mix takes it; rows without an id stay once."""
+    copies = mix(docs, id_column, text_column, source_column).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("mixed_copies"))
+    taken = docs.join(copies, F.col(id_column) == F.col("mixed_id"), "left").withColumn("mixed_copies", F.coalesce("mixed_copies", F.lit(1)))
+    return taken.where("mixed_copies > 0").withColumn("mixed_copies", F.explode(F.sequence(F.lit(1), "mixed_copies"))).select(*docs.columns)
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of all documents."""
     return mix(documents(spark, data_dir))

@@ -254,6 +254,13 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_column: s
     )
 
 
+def one_of_each_group(docs: DataFrame, n: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` with only the smallest id of each group; rows without an id stay."""
+    groups = near_duplicates(docs, n, percent, id_column, text_column)
+    firsts = written(groups.where("doc_id = component_id").select(F.col("doc_id").alias(id_column)).distinct(), "firsts")
+    return docs.join(firsts, id_column, "left_semi").dropDuplicates([id_column]).unionByName(docs.where(F.col(id_column).isNull()))
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with their group at 85% overlap of four-word shingles."""
     return near_duplicates(documents(spark, data_dir), n=4, percent=85)

@@ -200,24 +200,29 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     return docs.mapInArrow(find, f"doc_id {id_type}, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string")
 
 
+def masked(text: str, found: list[Span]) -> str:
+    """``text`` with each span replaced by its kind in angle brackets; spans that overlap become one."""
+    merged: list[list[int]] = []
+    for kind, start, end in sorted(found, key=lambda span: span[1:]):
+        if merged and start < merged[-1][2]:
+            merged[-1][2] = max(end, merged[-1][2])
+        else:
+            merged.append([kind, start, end])
+    ends = [0, *(end for _, _, end in merged)]
+    return "".join(f"{text[at:start]}<{KINDS[kind]}>" for at, (kind, start, _) in zip(ends, merged)) + text[ends[-1] :]
+
+
 def redacted(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """``docs`` with every span replaced by its kind in angle brackets; NULL texts stay NULL."""
+    """``docs`` with the personal data in the texts masked; NULL texts stay NULL."""
     weights = train_tagger(docs.select(F.col(text_column).alias("text")))
     place = docs.columns.index(text_column)
 
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(place).to_pylist()
-            out = []
-            for text, found in zip(texts, find_spans([t or "" for t in texts], weights)[1]):
-                end = len(text or "") + 1
-                for kind, a, b in sorted(found, key=lambda s: (-s[1], -s[2])):
-                    if b <= end:  # plain spans of different kinds may overlap
-                        text, end = f"{text[:a]}<{KINDS[kind]}>{text[b:]}", a
-                    elif a < end:
-                        text, end = f"{text[:a]}<{KINDS[kind]}>{text[end:]}" if text[end] != "<" else text[:a] + text[end:], a
-                out.append(text)
-            yield pa.record_batch([*batch.columns[:place], pa.array(out, pa.string()), *batch.columns[place + 1 :]], names=batch.schema.names)
+            found = find_spans([t or "" for t in texts], weights)[1]
+            out = pa.array([t and masked(t, own) for t, own in zip(texts, found)], pa.string())
+            yield pa.record_batch([*batch.columns[:place], out, *batch.columns[place + 1 :]], names=batch.schema.names)
 
     return docs.mapInArrow(redact, docs.schema)
 

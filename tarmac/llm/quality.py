@@ -16,7 +16,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.shared import documents
+from tarmac.llm.shared import documents, written
 
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
@@ -41,7 +41,7 @@ def default_rules() -> dict[str, Column]:
 
 
 def measured(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """``doc_id``, ``text`` and the measures of every document; NULL texts have no words.
+    """``row`` (all columns of the document), ``text`` and the measures; NULL texts have no words.
 
     n_repeat_words counts the words inside three-word windows that occur twice
     or more in the text. Windows are compared by hash; only documents with a
@@ -49,7 +49,7 @@ def measured(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """
     lines = F.filter(F.split("text", "\n"), lambda line: F.length(F.btrim(line, F.lit(" \t\n\x0b\f\r"))) > 0)
     word = lambda i: F.get("words", i)
-    base = docs.select("doc_id", F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    base = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     split = base.withColumn("words", F.filter(F.split("text", SPACES), lambda w: w != "")).withColumn("lines", lines)
     hashed = split.withColumn("n_words", F.size("words")).withColumn(
         "windows",
@@ -75,7 +75,7 @@ def measured(docs: DataFrame, text_column: str = "text") -> DataFrame:
         F.lit(0), lambda total, x: total + x,
     )
     return placed.select(
-        "doc_id", "text", F.col("n_words").cast("long").alias("n_words"),
+        "row", "text", F.col("n_words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
@@ -110,6 +110,15 @@ def judged(docs: DataFrame, rules: Mapping[str, Column] | None = None, text_colu
     return table.withColumn("base_failed", base_failed).withColumn("failed_rule", cascade).withColumn("kept", F.col("failed_rule").isNull())
 
 
+def passing(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """The documents that pass all rules, with their columns as they came.
+
+    Verdicts are written first: a filter on them would otherwise be pushed
+    below the measures, with each measure's expression repeated inside it.
+    """
+    return written(judged(docs, text_column=text_column).select("row", "kept"), "judged").where("kept").select("row.*")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures and verdict of all documents."""
-    return judged(documents(spark, data_dir)).drop("text")
+    return judged(documents(spark, data_dir)).select("row.doc_id", "*").drop("row", "text")
