@@ -10,12 +10,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A whole number as delivered: an optional minus sign and ASCII digits.
-SIGNED_DIGITS = r"^-?[0-9]+$"
+SIGNED_DIGITS = r"\A-?[0-9]+\z"
 # Only ASCII digits, as in a year or a month field.
-DIGITS = r"^[0-9]+$"
+DIGITS = r"\A[0-9]+\z"
 # One CSV field after a separating comma: a double-quoted field ("" stands for
-# a quote inside it) or an unquoted run of non-comma characters.
-CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# a quote inside it) with what follows its closing quote, or an unquoted run of
+# non-comma characters. Possessive runs need no stack, however long the field.
+CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
+# The content of a quoted field, and what follows its closing quote.
+QUOTED_FIELD = r'(?s)\A"([^"]*+(?:""[^"]*+)*+)"([^"]*+.*)\z'
 # The text used for a missing value in the on-time files.
 MISSING_TEXT = "NA"
 
@@ -56,7 +59,7 @@ def naive_split(c: Column | str) -> Column:
     ``'N1,,,'`` gives ``['N1']``; a line of only commas, or an empty line, gives
     an empty array.
     """
-    stripped = F.regexp_replace(_col(c), ",+$", "")
+    stripped = F.regexp_replace(_col(c), r",+\z", "")
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, ",", -1)
     )
@@ -74,10 +77,9 @@ def csv_fields(c: Column | str) -> Column:
 
 
 def unquote_field(f: Column) -> Column:
-    """Remove the quotes around a fully quoted CSV field and undouble inner quotes."""
-    quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-    inner = F.substring(f, F.lit(2), F.length(f) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+    """Remove the quotes of a quoted CSV field and undouble inner quotes; text after the closing quote stays."""
+    inner = F.replace(F.regexp_extract(f, QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+    return F.when(f.rlike(QUOTED_FIELD), F.concat(inner, F.regexp_extract(f, QUOTED_FIELD, 2))).otherwise(f)
 
 
 def strip_outer_quotes(c: Column | str) -> Column:

@@ -40,7 +40,8 @@ def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":
+        # A run that stopped during its first write leaves a folder without data files.
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
 
@@ -133,4 +134,6 @@ def read_loaded(spark: SparkSession, paths: LoadPaths) -> DataFrame:
 
 def read_rejects(spark: SparkSession, paths: LoadPaths) -> DataFrame:
     """The reject table of an incremental load: file, line and reason."""
+    if _read_if_present(spark, paths.rejects) is None:
+        return spark.createDataFrame([], "src_file string, line_no bigint, reason string")
     return _recorded(spark, paths.rejects, paths).select("src_file", "line_no", "reason")

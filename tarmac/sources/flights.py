@@ -60,6 +60,7 @@ def read_flight_csv(spark: SparkSession, path: str) -> DataFrame:
         spark.read.schema(FLIGHT_TEXT_SCHEMA)
         .option("header", False)
         .option("mode", "PERMISSIVE")
+        .option("escape", '"')  # a quote inside a quoted field is doubled
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         # NUL never occurs in text fields; with it as the NULL marker, an unquoted

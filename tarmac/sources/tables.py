@@ -37,17 +37,23 @@ def overwrite_table(
     """Create or replace the managed table ``database.table`` with ``df``; read it back.
 
     Rows and schema are both replaced, never appended, so running a job twice
-    leaves what running it once does. The table's folder belongs to the
+    leaves what running it once does. The new rows are written under a name of
+    their own first; a run that fails leaves the old table. The table's folder belongs to the
     catalog (it is a managed table), and replacing the table is the purpose of
     the jobs that call this; no folder given by a caller is ever cleared. The read-back keeps ``df``'s column order
     (partition columns would otherwise move to the end).
     """
     spark = df.sparkSession
     full = f"`{output_database(spark, database)}`.`{table}`"
-    writer = df.write.mode("overwrite").format("parquet")
+    fresh = f"`{database}`.`{table}_{uuid.uuid4().hex}`"
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(full)
+        # Few files per partition value; large values are split.
+        writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    else:
+        writer = df.write
+    writer.format("parquet").saveAsTable(fresh)
+    spark.sql(f"DROP TABLE IF EXISTS {full}")
+    spark.sql(f"ALTER TABLE {fresh} RENAME TO {full}")
     return spark.table(full).select(*(columns or df.columns))
 
 

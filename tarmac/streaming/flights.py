@@ -41,8 +41,8 @@ LANDED_SCHEMA = T.StructType(
 # Folder levels of a foreachBatch output: the micro-batch id and the write attempt.
 BATCH_COLUMN = "batch_id"
 ATTEMPT_COLUMN = "attempt"
-# How long after a delivery a copy of one of its lines may still arrive.
-REDELIVERY_WINDOW = "7 days"
+# Sub-folder that lists the attempts written to the end.
+FINISHED = "_finished"
 
 
 def read_landed_lines(
@@ -77,6 +77,8 @@ def _batch_writer(outputs: dict[str, Callable[[DataFrame], DataFrame]]) -> Calla
             for path, make in outputs.items():
                 folder = f"{path}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}"
                 make(batch).write.parquet(folder)
+                done = batch.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias(BATCH_COLUMN), F.lit(attempt).alias(ATTEMPT_COLUMN))
+                done.coalesce(1).write.mode("append").parquet(f"{path}/{FINISHED}")
         finally:
             if keep:
                 batch.unpersist()
@@ -87,17 +89,13 @@ def _batch_writer(outputs: dict[str, Callable[[DataFrame], DataFrame]]) -> Calla
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """Rows written by a ``foreachBatch`` writer, one attempt per micro-batch.
 
-    A write becomes visible only when its job commits, so every visible
-    attempt is complete; when a replayed batch left two, the first by name is
+    Only attempts listed as finished are read, so one that was stopped half
+    way never counts; when a replayed batch left two, the first by name is
     kept. The result keeps the ``batch_id`` column.
     """
-    written = spark.read.parquet(path)
-    chosen = (
-        written.select(BATCH_COLUMN, ATTEMPT_COLUMN)
-        .distinct()
-        .groupBy(BATCH_COLUMN)
-        .agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
-    )
+    written = spark.read.parquet(path).withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("long"))
+    finished = spark.read.schema(f"{BATCH_COLUMN} long, {ATTEMPT_COLUMN} string").parquet(f"{path}/{FINISHED}")
+    chosen = finished.groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
     return written.join(chosen, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").drop(ATTEMPT_COLUMN)
 
 
@@ -106,15 +104,12 @@ def start_typed_load(
 ) -> StreamingQuery:
     """Start the streaming load of landed lines into the typed table and the reject table.
 
-    Copies of one ``(src_file, line_no)`` are dropped with a watermark on the
-    delivery time, so the dedupe state only covers recent deliveries. Valid
-    lines go to ``table_path`` with whole-number fields parsed; header lines
+    Every landed line is written, whenever and however often it arrives;
+    ``read_typed_load`` returns each ``(src_file, line_no)`` once. The stream
+    keeps no state, so no late delivery can fall out of it. Valid lines go to ``table_path`` with whole-number fields parsed; header lines
     and lines with unreadable delays go to ``rejects_path`` with their reason.
     """
-    unique = lines.withWatermark("received_at", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(
-        ["src_file", "line_no"]
-    )
-    checked = unique.withColumn("_reason", reject_reason())
+    checked = lines.withColumn("_reason", reject_reason())
     outputs = {
         table_path: lambda b: b.where(F.col("_reason").isNull()).select(*typed_flight_columns()),
         rejects_path: lambda b: b.where(F.col("_reason").isNotNull()).select(
@@ -130,10 +125,10 @@ def start_typed_load(
 
 
 def read_typed_load(spark: SparkSession, table_path: str) -> DataFrame:
-    """The typed table written by ``start_typed_load``."""
-    return read_batches(spark, table_path).drop(BATCH_COLUMN).select(
-        *DELIVERY_COLUMNS, *FLIGHT_FIELDS
-    )
+    """The typed table written by ``start_typed_load``: each line once, as first received."""
+    row = F.struct(*DELIVERY_COLUMNS, *FLIGHT_FIELDS)
+    first = read_batches(spark, table_path).groupBy("src_file", "line_no").agg(F.min_by(row, "received_at").alias("row"))
+    return first.select("row.*")
 
 
 def start_changelog(
