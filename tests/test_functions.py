@@ -105,3 +105,21 @@ def test_checked_dot_shapes_and_limits(spark):
     assert got[5] == (None, False)
     assert got[6] == (2 * big * big, True)
     assert got[7] == (None, False)  # 3 * 2**62 exceeds the 64-bit range
+
+
+def test_csv_fields_survive_long_and_odd_quoting(spark):
+    from pyspark.sql import functions as F
+
+    from tarmac.functions.parsing import csv_fields, naive_split, strict_int
+
+    # Made-up lines: a very long field, many doubled quotes, text after a closing quote.
+    cases = [
+        ('"' + "a," * 100_000 + '",x', ["a," * 100_000, "x"]),
+        ('"' + '""' * 50_000 + '",x', ['"' * 50_000, "x"]),
+        ('"AAA" ,x', ["AAA ", "x"]),
+        ('"a"",b",c', ['a",b', "c"]),
+    ]
+    got = spark.createDataFrame([(line,) for line, _ in cases], "line string").select(csv_fields("line")).collect()
+    assert [row[0] for row in got] == [want for _, want in cases]
+    ends = spark.range(1).select(strict_int(F.lit("5\n")), naive_split(F.lit("N1,,,\r"))).first()
+    assert tuple(ends) == (None, ["N1", "", "", "\r"])
