@@ -54,6 +54,8 @@ def overwrite_table(
     writer.format("parquet").saveAsTable(fresh)
     spark.sql(f"DROP TABLE IF EXISTS {full}")
     spark.sql(f"ALTER TABLE {fresh} RENAME TO {full}")
+    if partition_by:
+        spark.sql(f"MSCK REPAIR TABLE {full} SYNC PARTITIONS")  # their folders moved with the table
     return spark.table(full).select(*(columns or df.columns))
 
 
