@@ -2,8 +2,9 @@
 
 1. Documents with equal shingle sets form a class; its smallest id stands for it.
 2. Two sets at the threshold share one of their rarest shingles: of n shingles,
-   taken in one common order, the first n - ceil(t * n) + 1. Documents that
-   share such a shingle meet in the tile of the smallest id that has it.
+   ordered by the number of documents that have them, the first
+   n - ceil(t * n) + 1. Documents that share such a shingle meet in the tile of
+   the smallest id that has it.
 3. Tiles are banded by size: documents sorted by size meet only those large
    enough. Hashed bitmaps bound the overlap of a pair from above. Only documents
    left with a possible partner send their sets to the tile, where sorted sets
@@ -21,14 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.llm.blocks import Keys, blocks, joined_totals, open_block, totals
 from tarmac.llm.components import components
 from tarmac.llm.shared import Words, documents, mixed, ngram_hashes, text_slices, words, written
 
 # Documents of a tile; larger ones are split into a grid whose cells cover every pair.
 TILE_ROWS = 2000
-# Texts that the common shingles are read from; they only order the shingles.
-SAMPLE_ROWS = 2000
-COMMON_FROM = 4
 
 
 def shingle_set(found: Words, i: int, n: int) -> np.ndarray:
@@ -37,47 +36,48 @@ def shingle_set(found: Words, i: int, n: int) -> np.ndarray:
     return np.unique(ngram_hashes(own, min(n, max(len(own), 1))))
 
 
-def common_shingles(docs: DataFrame, n: int) -> np.ndarray:
-    """Shingles found in several of the first texts; they come last in the common order, so few documents meet on them."""
-    texts = pa.array([r[0] or "" for r in docs.select("text").take(SAMPLE_ROWS)], pa.large_string())
-    batch = pa.record_batch([texts], names=["text"])
-    sets = []
-    for s in text_slices([batch], "text"):
-        found = words(s.data, s.at)
-        sets += [shingle_set(found, i, n) for i in range(s.rows.num_rows)]
-    if not sets:
-        return np.zeros(0, np.uint64)
-    found, counts = np.unique(np.concatenate(sets), return_counts=True)
-    return found[counts >= COMMON_FROM]
+class ShingleSets:
+    """Shingle sets of the documents of a block."""
+
+    def __init__(self, payload: bytes, n: int):
+        self.block = open_block(payload)
+        found = words(self.block.data, self.block.at)
+        self.sets = [shingle_set(found, i, n) for i in range(self.block.rows.num_rows)]
+        self.all = np.concatenate(self.sets)
+
+    def keys(self) -> Keys:
+        return np.unique(self.all, return_counts=True)
 
 
 def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    common = common_shingles(docs, n)
+    """Size, fingerprints, bitmap and rarest shingles of every document; shingles no other document has are left out."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for s in text_slices(batches, "text"):
-            found = words(s.data, s.at)
-            sizes, first, second, keys, maps = [], [], [], [], []
-            for i in range(s.rows.num_rows):
-                own = shingle_set(found, i, n)
-                sizes.append(len(own))
-                first.append(int(np.add.reduce(mixed(own)).view(np.int64)))
-                second.append(int(np.bitwise_xor.reduce(mixed(own + np.uint64(7))).view(np.int64)))
-                maps.append(bitmap(own).tobytes())
-                length = len(own) - (percent * len(own) + 99) // 100 + 1 if len(own) else 0
-                if len(common):
-                    place = np.minimum(np.searchsorted(common, own), len(common) - 1)
-                    is_common = common[place] == own
-                    own = np.concatenate([own[~is_common], own[is_common]]) if is_common.any() else own
-                keys.append(own[:length].view(np.int64))
-            ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
-            yield pa.record_batch([
-                s.rows.column(0), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys), pa.int64())),
-                pa.array(maps, pa.binary()),
-            ], names=["doc_id", "n_shingles", "fp1", "fp2", "keys", "bitmap"])
-
-    return docs.mapInArrow(sign, "doc_id long, n_shingles long, fp1 long, fp2 long, keys array<long>, bitmap binary")
+        for batch in batches:
+            for payload, answer in zip(batch.column(0), batch.column(1)):
+                block = ShingleSets(payload.as_py(), n)
+                n_docs = joined_totals(answer.as_py())[np.searchsorted(block.keys()[0], block.all)] if len(block.all) else np.zeros(0, np.uint32)
+                first, second, keys, maps, at = [], [], [], [], 0
+                for own in block.sets:
+                    first.append(int(np.add.reduce(mixed(own)).view(np.int64)))
+                    second.append(int(np.bitwise_xor.reduce(mixed(own + np.uint64(7))).view(np.int64)))
+                    maps.append(bitmap(own).tobytes())
+                    count = n_docs[at : at + len(own)]
+                    at += len(own)
+                    length = len(own) - (percent * len(own) + 99) // 100 + 1 if len(own) else 0
+                    rarest = np.argsort(count, kind="stable")[:length]
+                    keys.append(own[rarest[count[rarest] > 1]].view(np.int64))
+                ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
+                yield pa.record_batch([
+                    block.block.rows.column(0), pa.array(map(len, block.sets), pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()),
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys), pa.int64())),
+                    pa.array(maps, pa.binary()),
+                ], names=["doc_id", "n_shingles", "fp1", "fp2", "keys", "bitmap"])
+
+    table, buckets = blocks(docs)
+    answers = written(totals(table, lambda payload: ShingleSets(payload, n).keys(), buckets), "shingle-counts")
+    told = table.join(answers, "block", "left").select("payload", "totals")
+    return told.mapInArrow(sign, "doc_id long, n_shingles long, fp1 long, fp2 long, keys array<long>, bitmap binary")
 
 
 def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list[tuple]]]:
@@ -194,13 +194,12 @@ def bitmap(shingles: np.ndarray) -> np.ndarray:
 
 
 def tile_links(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect what the threshold connects within a tile."""
+    """What the threshold connects within a tile, as links to the smallest id of each group."""
     order = sorted(range(len(ids)), key=lambda k: (len(sets[k]), ids[k]))
     ids, sets = [ids[k] for k in order], [sets[k] for k in order]
     sizes = np.array([len(s) for s in sets])
     maps = Bitmaps(sizes, [bitmap(s) for s in sets])
     group = np.arange(len(sets))
-    links = []
     for k in range(len(sets) - 1):
         near = maps.possible(k, percent)
         near = near[group[near] != group[k]]
@@ -212,9 +211,11 @@ def tile_links(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tup
         overlap = np.add.reduceat(sets[k][place] == joined, starts, dtype=np.int64)
         for m in near[(100 + percent) * overlap >= percent * (sizes[k] + sizes[near])]:
             if group[m] != group[k]:
-                links.append((ids[k], ids[m]))
                 group[group == group[m]] = group[k]
-    return links
+    smallest: dict[int, int] = {}
+    for own, g in sorted(zip(ids, group.tolist())):
+        smallest.setdefault(g, own)
+    return [(smallest[g], own) for own, g in zip(ids, group.tolist()) if own != smallest[g]]
 
 
 def _links(percent: int):
