@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tarmac.functions.arrays import EXACT, checked_dot, fits_long, has_null_entry
 from tarmac.operators.lineage import cut_lineage
 
-# Storage of one INT matrix cell.
-INT_BYTES = 4
+# Left rows that are multiplied under one join key, so that a pair with very many is spread over tasks.
+SLICE_ROWS = 1024
 
 
 def vector_dots(pairs: DataFrame, key: str, left: str, right: str) -> DataFrame:
@@ -60,37 +60,12 @@ def _pair_shapes(rows: DataFrame) -> DataFrame:
         & ((k == 0) | ((F.col("r_min") == 0) & (F.col("r_max") == k - 1)))
         & ((F.col("n_right") == 0) | (F.col("n_min") == F.col("n_max")))
     )
-    cells = F.col("n_right") * F.coalesce(F.col("n_max"), F.lit(0))
     pairs = rows.select("pair_id").distinct()
-    described = shapes.select("pair_id", valid.alias("_valid"), cells.alias("right_cells"))
-    return pairs.join(described, "pair_id", "left").select(
-        "pair_id",
-        F.coalesce(F.col("_valid"), F.lit(False)).alias("shape_ok"),
-        F.coalesce(F.col("right_cells"), F.lit(0)).alias("right_cells"),
+    return pairs.join(shapes.select("pair_id", valid.alias("_valid")), "pair_id", "left").select(
+        "pair_id", F.coalesce(F.col("_valid"), F.lit(False)).alias("shape_ok")
     )
 
 
-def _right_fits_broadcast(shapes: DataFrame) -> bool:
-    """True when all valid right factors together fit the session's broadcast threshold.
-
-    The size is an exact count of INT cells (4 bytes each), so the broadcast
-    side has a proven bound; a threshold of -1 turns broadcasting off.
-    """
-    limit = shapes.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    limit_bytes = _bytes(limit)
-    if limit_bytes < 0:
-        return False
-    total = shapes.where("shape_ok").agg(F.sum("right_cells")).first()[0] or 0
-    return total * INT_BYTES <= limit_bytes
-
-
-def _bytes(setting: str) -> int:
-    units = {"b": 1, "k": 2**10, "kb": 2**10, "m": 2**20, "mb": 2**20, "g": 2**30, "gb": 2**30}
-    text = setting.strip().lower()
-    digits = text.rstrip("abcdefghijklmnopqrstuvwxyz")
-    return int(digits) * units.get(text[len(digits):], 1)
-
-
 def matrix_products(rows: DataFrame) -> DataFrame:
     """Product of each pair's left and right factors, one output row per left row.
 
@@ -102,17 +77,16 @@ def matrix_products(rows: DataFrame) -> DataFrame:
     pair gives one row ``(pair_id, NULL, NULL, false)``.
 
     Each right factor has exactly ``k`` rows once validated, ``k`` being the
-    width of a single row value, so it is gathered into one value per pair and
-    joined to the pair's left rows. When the valid right factors together hold
-    no more INT cells than the session's broadcast threshold allows (an exact
-    count), they are broadcast and a pair with very many left rows costs no
-    shuffle at all. Otherwise the join shuffles, and adaptive execution splits
-    a pair with very many left rows into several tasks, copying its single
-    right-factor row to each.
+    width of a single row value, so it is gathered into one value per pair. Left
+    rows join it by pair and slice of ``SLICE_ROWS`` row indices: a pair with
+    very many left rows is spread over as many keys as it has slices, and the
+    right factor is copied once per slice, never more often than it is used.
     """
+    row_slice = F.coalesce(F.expr(f"row_idx div {SLICE_ROWS}"), F.lit(0))
+    slices = rows.where(F.col("side") == "L").select("pair_id", row_slice.alias("_slice")).distinct()
     rows = rows.dropDuplicates(["pair_id", "side", "row_idx", "vals"])
-    # One row per pair, written once: the size check, the valid-pair filter and
-    # the invalid-pair rows all read it.
+    # One row per pair, written once: the valid-pair filter and the
+    # invalid-pair rows both read it.
     shapes = cut_lineage(_pair_shapes(rows))
     ok_pairs = shapes.where("shape_ok").select("pair_id")
 
@@ -123,9 +97,8 @@ def matrix_products(rows: DataFrame) -> DataFrame:
         .agg(F.array_sort(F.collect_list(F.struct("row_idx", "vals"))).alias("_r"))
         .select("pair_id", F.transform("_r", lambda r: r["vals"]).alias("rmat"))
     )
-    left = rows.where(F.col("side") == "L").join(ok_pairs, "pair_id", "left_semi")
-    if _right_fits_broadcast(shapes):
-        right = F.broadcast(right)
+    right = slices.join(ok_pairs, "pair_id").join(right, "pair_id", "left")
+    left = rows.where(F.col("side") == "L").withColumn("_slice", row_slice)
 
     def cell(j):
         terms = F.transform(
@@ -139,7 +112,7 @@ def matrix_products(rows: DataFrame) -> DataFrame:
         F.size(F.get(rmat, 0))
     )
     products = (
-        left.join(right, "pair_id", "left")
+        left.join(right, ["pair_id", "_slice"])
         .withColumn("_width", width)
         .select(
             "pair_id",

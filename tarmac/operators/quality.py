@@ -24,6 +24,17 @@ def reject_counts(flights: DataFrame) -> DataFrame:
     )
 
 
+def _hashed(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Flight records with a hash of their fields, and the hashes found more than once.
+
+    Equal records have equal hashes, so only records with a repeated hash need
+    an exact comparison of all fields.
+    """
+    hashed = records.withColumn("_hash", F.xxhash64(*FLIGHT_FIELDS))
+    counts = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n"))
+    return hashed, counts.where(F.col("_n") > 1).select("_hash")
+
+
 def repeated_records(flights: DataFrame) -> DataFrame:
     """Flight records (all 29 fields equal, NULL equal to NULL) delivered more than once.
 
@@ -31,13 +42,15 @@ def repeated_records(flights: DataFrame) -> DataFrame:
     line_no)`` among them, so a reloaded line shows ``n_lines`` below
     ``n_copies``. Header lines are left out.
 
+    Only records whose hash occurs again are grouped by their fields.
     The distinct line count is computed from a pre-aggregation on
     ``(record, src_file, line_no)``: repeated copies of one line fold into one
     row in the map-side combine before anything is shuffled by record.
     """
     fields = list(FLIGHT_FIELDS)
+    hashed, repeats = _hashed(flights.where(is_digits("year")))
     per_line = (
-        flights.where(is_digits("year"))
+        hashed.join(repeats, "_hash", "left_semi")
         .groupBy(*fields, "src_file", "line_no")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
@@ -55,15 +68,18 @@ def repeated_records(flights: DataFrame) -> DataFrame:
 def first_delivered_copies(flights: DataFrame) -> DataFrame:
     """One row per flight record: the copy that arrived first (received_at, src_file, line_no).
 
-    Uses ``min`` over a struct that leads with the arrival order; ``min`` is a
+    Records whose hash occurs once pass as they are; the others are grouped by
+    all fields. Uses ``min`` over a struct that leads with the arrival order; ``min`` is a
     declarative aggregate with a map-side partial step, so a record delivered
     thousands of times is folded inside each task instead of being gathered
     into one group.
     """
     fields = list(FLIGHT_FIELDS)
     first = F.min(F.struct(*[F.col(c) for c in ARRIVAL_ORDER])).alias("_first")
-    return (
-        flights.where(is_digits("year"))
+    hashed, repeats = _hashed(flights.where(is_digits("year")))
+    once = hashed.join(repeats, "_hash", "left_anti").select(*DELIVERY_COLUMNS, *fields)
+    return once.unionByName(
+        hashed.join(repeats, "_hash", "left_semi")
         .groupBy(*fields)
         .agg(first)
         .select(

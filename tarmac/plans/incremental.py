@@ -6,7 +6,9 @@ under a new load id (nothing is ever overwritten or deleted) and is recorded
 in the ledger, with its load id, only after its rows are written. Readers keep
 the rows of recorded load ids only, so the rows of a batch interrupted before
 its ledger entry stay invisible and the file is loaded again on restart: a
-restart after a stop at any point neither loses nor duplicates a line.
+restart after a stop at any point neither loses nor duplicates a line. A file
+delivered again with more lines is pending again, and only its new lines are
+written.
 """
 
 from __future__ import annotations
@@ -46,25 +48,47 @@ def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def _file_lines(lines: DataFrame) -> DataFrame:
+    """Arrival time and number of different lines per delivered file."""
+    return lines.groupBy("src_file").agg(
+        F.min("received_at").alias("received_at"), F.count_distinct("line_no").alias("n_lines")
+    )
+
+
 def pending_files(lines: DataFrame, ledger_path: str) -> list[str]:
-    """Delivered files missing from the ledger, in arrival order (received_at, src_file).
+    """Delivered files with more lines than the ledger records, in arrival order (received_at, src_file).
 
     Only file names travel to the driver (one per delivered file); the lines
     themselves stay on the executors.
     """
-    files = lines.groupBy("src_file").agg(F.min("received_at").alias("received_at"))
+    files = _file_lines(lines)
     done = _read_if_present(lines.sparkSession, ledger_path)
     if done is not None:
-        files = files.join(done.select("src_file").distinct(), "src_file", "left_anti")
+        loaded = done.groupBy("src_file").agg(F.max("n_lines").alias("n_loaded"))
+        files = files.join(loaded, "src_file", "left").where("n_loaded IS NULL OR n_lines > n_loaded")
     ordered = files.orderBy("received_at", "src_file").select("src_file")
     return [r.src_file for r in ordered.toLocalIterator()]
 
 
+def _new_lines(batch: DataFrame, files: list[str], paths: LoadPaths) -> DataFrame:
+    """The lines of ``batch`` that no recorded load has written; only files loaded before are compared."""
+    spark = batch.sparkSession
+    ledger = _read_if_present(spark, paths.ledger)
+    of_batch = F.col("src_file").isin(files)
+    if ledger is None or ledger.where(of_batch).isEmpty():
+        return batch
+    for path in (paths.table, paths.rejects):
+        if _read_if_present(spark, path) is not None:
+            known = _recorded(spark, path, paths).where(of_batch).select("src_file", "line_no")
+            batch = batch.join(known, ["src_file", "line_no"], "left_anti")
+    return batch
+
+
 def _write_batch(lines: DataFrame, files: list[str], paths: LoadPaths) -> None:
     # The batch (a few delivered files) is read once and kept for its three writes.
     batch = lines.where(F.col("src_file").isin(files)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        load_id = write_rows(batch, paths)
+        load_id = write_rows(_new_lines(batch, files, paths), paths)
         record_files(batch, paths, load_id)
     finally:
         batch.unpersist()
@@ -90,8 +114,7 @@ def write_rows(batch: DataFrame, paths: LoadPaths) -> str:
 def record_files(batch: DataFrame, paths: LoadPaths, load_id: str) -> None:
     """Append the files of ``batch`` to the ledger; run only after their rows are written."""
     done = (
-        batch.groupBy("src_file")
-        .agg(F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("n_lines"))
+        _file_lines(batch)
         .withColumn(LOAD_ID, F.lit(load_id))
         .withColumn("loaded_at", F.current_timestamp())
     )

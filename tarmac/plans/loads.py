@@ -52,15 +52,13 @@ def managed_table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flight_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incremental flight load run as a series of interrupted runs until nothing is left.
+    """Incremental flight load that stops after its first batch and resumes from the ledger.
 
-    Every run stops after one batch, as if the job were killed, and the next
-    run resumes from the ledger. The final table holds each valid delivered
-    line exactly once.
+    The final table holds each valid delivered line exactly once.
     """
     lines = inputs.flights(spark, data_dir)
     base = scratch_path(spark, "flight_ingest_resume")
     paths = incremental.LoadPaths(f"{base}/flights", f"{base}/rejects", f"{base}/ledger")
-    while incremental.load_pending(lines, paths, FILES_PER_BATCH, max_batches=1) > 0:
-        pass
+    incremental.load_pending(lines, paths, FILES_PER_BATCH, max_batches=1)
+    incremental.load_pending(lines, paths, FILES_PER_BATCH)
     return incremental.read_loaded(spark, paths)

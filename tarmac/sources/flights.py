@@ -47,16 +47,14 @@ def flight_lines(delivered: DataFrame) -> DataFrame:
     return delivered.select(*[delivered[cols[i]].alias(n) for i, n in enumerate(names)])
 
 
-def read_flight_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headerless on-time CSV files with the fixed 29-field text layout.
+def scan_flight_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The 29 text fields of headerless on-time CSV files.
 
     Every field is read as text, so junk never fails the scan; parsing happens
     in expressions. Spaces are kept. An unquoted empty field and a missing
     trailing field are NULL, a quoted empty field (``""``) is the empty string.
-    ``src_file`` is the file name and ``received_at`` the file's modification
-    time; ``line_no`` is not known for a split file and is NULL.
     """
-    raw = (
+    return (
         spark.read.schema(FLIGHT_TEXT_SCHEMA)
         .option("header", False)
         .option("mode", "PERMISSIVE")
@@ -68,7 +66,16 @@ def read_flight_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("nullValue", "\u0000")
         .csv(path)
     )
-    return raw.select(
+
+
+def read_flight_csv(spark: SparkSession, path: str) -> DataFrame:
+    """On-time CSV files (see ``scan_flight_csv``) as delivered flight lines.
+
+    ``src_file`` is the file name and ``received_at`` the file's modification
+    time; ``line_no`` is NULL, as numbering lines takes a second pass (see
+    ``numbered``).
+    """
+    return scan_flight_csv(spark, path).select(
         F.col("_metadata.file_name").alias("src_file"),
         F.lit(None).cast("bigint").alias("line_no"),
         F.col("_metadata.file_modification_time").alias("received_at"),

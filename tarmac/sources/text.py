@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -23,3 +23,29 @@ def tag_lines(
         F.col("line_no"),
         F.col(line).alias("value"),
     )
+
+
+def numbered(rows: DataFrame) -> DataFrame:
+    """Rows scanned from text or CSV files, led by ``src_file``, ``line_no`` (from 1) and ``received_at``.
+
+    Files are read in blocks by many tasks. A first pass counts the rows of
+    every block; a row's number is its place in the block after all earlier
+    blocks of its file.
+    """
+    block = ["_path", "_start"]
+    placed = rows.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_at"),
+        F.col("_metadata.file_name").alias("src_file"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        *rows.columns,
+    )
+    earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (
+        placed.groupBy(*block)
+        .agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+        .select(*block, (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + 1 - F.col("_first")).alias("_shift"))
+    )
+    line_no = (F.col("_at") + F.col("_shift")).alias("line_no")
+    return placed.join(shifts, block).select("src_file", line_no, "received_at", *rows.columns)

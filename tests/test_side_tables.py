@@ -123,3 +123,10 @@ def test_matrix_product_same_with_and_without_broadcast(spark, data_root):
         spark.conf.set(key, before)
     broadcast = sorted(map(tuple, side_tables.matrix_multiply(spark, data_dir).collect()), key=repr)
     assert shuffled == broadcast and len(broadcast) > 0
+
+
+def test_left_rows_of_one_pair_are_spread_over_slices(spark):
+    left = spark.range(5000).selectExpr("0L AS pair_id", "'L' AS side", "id * 7 AS row_idx", "array(int(id), 1) AS vals")
+    right = spark.createDataFrame([(0, "R", 0, [1, 2]), (0, "R", 1, [3, 4])], left.schema)
+    got = {r.row_idx: r.vals for r in linalg.matrix_products(left.unionByName(right)).collect()}
+    assert got == {i * 7: [i + 3, 2 * i + 4] for i in range(5000)}

@@ -85,6 +85,18 @@ def test_incremental_load_resumes_without_loss_or_duplicates(spark):
     assert [tuple(r) for r in rejects] == [("c.csv", 5, "bad_arr_delay")]
 
 
+def test_file_delivered_again_with_more_lines_gives_its_new_lines(spark):
+    lines = delivered(spark)
+    base = tempfile.mkdtemp(prefix="run-")
+    paths = incremental.LoadPaths(f"{base}/t", f"{base}/r", f"{base}/l")
+    assert incremental.load_pending(lines.where("src_file != 'c.csv' OR line_no IN (2, 5)"), paths) == 3
+    assert incremental.load_pending(lines, paths) == 1
+    assert incremental.load_pending(lines, paths) == 0
+    got = sorted((r.src_file, r.line_no) for r in incremental.read_loaded(spark, paths).collect())
+    assert got == [(f, i) for f, n in (("a.csv", 3), ("b.csv", 2), ("c.csv", 4)) for i in range(1, n + 1)]
+    assert incremental.read_rejects(spark, paths).count() == 1
+
+
 def test_flight_load_replaces_and_partitions(spark, data_root):
     from tarmac.plans import delay_reports, loads
 
