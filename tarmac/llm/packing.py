@@ -30,7 +30,7 @@ FINEST_CLASS = 64
 SLACK = 1 / 64
 # Distinct words whose ids a worker remembers.
 REMEMBERED_WORDS = 1_000_000
-PIECES_PER_BUCKET = 50_000
+PIECES_PER_BUCKET = 10_000
 
 PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, class int"
 
