@@ -16,9 +16,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from tarmac.plans import aircraft, data_quality, delay_reports, line_ops, loads, operations, raw_files, side_tables
+from tarmac.plans import aircraft, data_quality, delay_reports, forecast, line_ops, loads, network, operations, raw_files, side_tables
 
-PLAN_MODULES = (delay_reports, aircraft, data_quality, line_ops, loads, operations, side_tables)
+PLAN_MODULES = (delay_reports, aircraft, data_quality, line_ops, loads, operations, side_tables, network, forecast)
 
 
 def jobs() -> dict:

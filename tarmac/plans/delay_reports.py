@@ -98,6 +98,27 @@ def monthly_origin_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return delays.delay_summary_by(f, ["month", "origin"])
 
 
+def monthly_report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each delivery changes the monthly figure of an origin.
+
+    The report is published again after every delivery, from all rows received
+    up to then. One row per delivery, month and origin with new known delays;
+    ``change`` is NULL at the first publication. Rows are summed per delivery
+    first, so the running totals see one row per delivery.
+    """
+    f = inputs.flights(spark, data_dir).where(is_digits("month"))
+    f = f.withColumn("month", F.trim("month").try_cast("int"))
+    new = delays.delay_summary_by(f, ["received_at", "month", "origin"])
+    in_order = Window.partitionBy("month", "origin").orderBy("received_at")
+    return (
+        new.withColumnRenamed("n_flights", "n_new")
+        .withColumn("n_flights", F.sum("n_new").over(in_order))
+        .withColumn("avg_delay", integer_divide(F.sum("total_delay").over(in_order), "n_flights"))
+        .withColumn("change", F.col("avg_delay") - F.lag("avg_delay").over(in_order))
+        .select("received_at", "month", "origin", "n_new", "n_flights", "avg_delay", "change")
+    )
+
+
 def daily_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per flight date: known-delay flights, late minutes and the truncated mean."""
     f = inputs.flights(spark, data_dir).withColumn("flight_date", flight_date())

@@ -7,6 +7,8 @@ number, some a tail number followed by empty fields.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,10 +51,10 @@ def listed_airport_codes(airport_lines: DataFrame, line: str = "line") -> DataFr
     return airport_names(airport_lines, line).select("iata").distinct()
 
 
-def parse_airports(airport_lines: DataFrame) -> DataFrame:
+def parse_airports(airport_lines: DataFrame, keys: Sequence[str] = ("line_no",)) -> DataFrame:
     """Typed airport lookup: one row per line except empty lines and the header.
 
-    Text fields are kept untrimmed; ``lat`` and ``lon`` are trimmed and read as
+    ``keys`` are the columns that tell where a line comes from. Text fields are kept untrimmed; ``lat`` and ``lon`` are trimmed and read as
     doubles, NULL when empty, missing or not a number.
     """
     f = F.col("_f")
@@ -62,10 +64,10 @@ def parse_airports(airport_lines: DataFrame) -> DataFrame:
 
     return (
         airport_lines.where(F.col("line") != "")
-        .select("line_no", csv_fields("line").alias("_f"))
+        .select(*keys, csv_fields("line").alias("_f"))
         .where(F.coalesce(_field(f, 0) != AIRPORT_HEADER_KEY, F.lit(True)))
         .select(
-            "line_no",
+            *keys,
             *[_field(f, i).alias(n) for i, n in enumerate(AIRPORT_FIELDS[:5])],
             coord(5).alias("lat"),
             coord(6).alias("lon"),

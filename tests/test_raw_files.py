@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tarmac.__main__ import main
-from tarmac.plans import aircraft, delay_reports
+from tarmac.plans import aircraft, delay_reports, raw_files
 from tarmac.sources.text import numbered
 
 
@@ -35,6 +35,15 @@ def test_reports_from_files(spark):
 
     report = delay_reports.airport_delay_report(spark, tables).collect()
     assert {tuple(r) for r in report} == {('Alpha "A", North', 10), ("Bravo", 50)}
+    reports = raw_files.file_reports(spark, f"{folder}/2008.csv", f"{folder}/airports.txt", f"{folder}/planes.txt").collect()
+    assert {(r.report, r.airport, r.result) for r in reports if r.report != "delay_age_correlation"} == {
+        ("flight_count", None, 7), ("airport_delay", 'Alpha "A", North', 10), ("airport_delay", "Bravo", 50)
+    }
+    for _ in range(2):  # loading again changes nothing
+        loaded = raw_files.load_files(spark, f"{folder}/2008.csv", f"{folder}/airports.txt", f"{folder}/planes.txt").collect()
+        assert {tuple(r) for r in loaded} == {
+            ("flights", "2008.csv", 7, 1, 0, 6), ("airports", "airports.txt", 4, 2, 0, 2), ("planes", "planes.txt", 4, 1, 0, 3)
+        }
     # Mean delays 15, 20 and 60 at ages 8, 10 and 12.
     correlation = aircraft.delay_age_correlation(spark, tables).first()
     assert correlation.n_planes == 3 and correlation.pearson_r == pytest.approx(90 / (8 * 3650 / 3) ** 0.5)

@@ -7,11 +7,11 @@ from __future__ import annotations
 
 import pytest
 
-from tarmac.plans import aircraft, data_quality, delay_reports, line_ops, loads, operations, side_tables
+from tarmac.plans import aircraft, data_quality, delay_reports, line_ops, loads, network, operations, side_tables
 from tarmac.plans.reference_sql import reference_queries
 from tests.compare import assert_same_rows
 
-MODULES = (aircraft, data_quality, delay_reports, line_ops, loads, operations, side_tables)
+MODULES = (aircraft, data_quality, delay_reports, line_ops, loads, network, operations, side_tables)
 SQL = reference_queries()
 
 
