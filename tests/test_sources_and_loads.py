@@ -30,7 +30,7 @@ def test_flight_csv_keeps_positions_spaces_and_empties(spark):
     folder = write_text([",".join(full), ",".join(quoted_empty), ",".join(truncated)], "f.csv")
     rows = read_flight_csv(spark, folder).orderBy(F.col("tail_num").asc_nulls_last()).collect()
     assert len(rows) == 3
-    assert {r.tail_num for r in rows} == {"N1", "", None} or {r.tail_num for r in rows} == {"N1", ""}
+    assert sorted(r.tail_num for r in rows) == ["", "N1", "N1"]
     first = [r for r in rows if r.tail_num == "N1"][0]
     assert first.arr_delay == " 5" and first.dep_delay == "NA" and first.origin == "AAA"
     assert first.taxi_in is None  # unquoted empty field
