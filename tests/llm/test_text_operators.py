@@ -137,6 +137,21 @@ def test_fuzzy_passages_find_the_shared_passage(docs, texts, none):
     assert fuzzy_passages.common_words([1, 2, 3, 4], [1, 3, 9, 4]) == 3
 
 
+def prose_of(rng: random.Random, n: int) -> list[str]:
+    return ["".join(rng.choices("abcdefghij", k=9)) for _ in range(n)]
+
+
+def test_fuzzy_passages_are_found_though_others_hold_their_parts(spark):
+    rng, rows, want = random.Random(8), [], set()
+    for _ in range(20):
+        passage = prose_of(rng, 80)
+        parts = [passage[:40], passage[40:]] * 6 + [passage, passage]
+        rows += [(len(rows) + k, " ".join(prose_of(rng, 70) + part + prose_of(rng, 70))) for k, part in enumerate(parts)]
+        want.add((len(rows) - 1, len(rows) - 2))
+    found = fuzzy_passages.fuzzy_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert want <= {(r.doc_id, r.other_id) for r in found}
+
+
 def test_tagger_learns_forms_that_patterns_miss():
     texts = ["the quick brown fox jumps over the lazy dog and runs away from it " * 5]
     chars, tags = personal_data.training_windows(texts, 1500)
