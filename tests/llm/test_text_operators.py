@@ -152,6 +152,19 @@ def test_fuzzy_passages_are_found_though_others_hold_their_parts(spark):
     assert want <= {(r.doc_id, r.other_id) for r in found}
 
 
+def test_fuzzy_passages_are_found_across_edits(spark):
+    rng, rows, want = random.Random(9), [], set()
+    for n, percent in ((50, 15), (60, 5), (60, 10), (80, 10), (120, 15)) * 10:
+        passage = prose_of(rng, n)
+        changed = set(rng.sample(range(n), n * percent // 100))
+        edited = [prose_of(rng, 1)[0] if k in changed else w for k, w in enumerate(passage)]
+        rows += [(len(rows) + k, " ".join(prose_of(rng, 70) + part + prose_of(rng, 70))) for k, part in enumerate((passage, edited))]
+        want.add((len(rows) - 1, len(rows) - 2))
+    found = fuzzy_passages.fuzzy_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_id) for r in found} == want
+    assert all(min(r.end - r.start, r.other_end - r.other_start) >= 50 and 10 * r.common_words >= 8 * (r.end - r.start) for r in found)
+
+
 def test_tagger_learns_forms_that_patterns_miss():
     texts = ["the quick brown fox jumps over the lazy dog and runs away from it " * 5]
     chars, tags = personal_data.training_windows(texts, 1500)
