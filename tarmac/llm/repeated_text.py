@@ -1,9 +1,8 @@
 """Remove every byte covered by a string of 200 bytes that starts anywhere else too.
 
-Bucket refinement as in suffix sorting, with fingerprints as bucket
-identifiers. Positions start in the bucket of a short string near them and are
-refined by the identifiers of longer strings; only positions whose bucket is
-shared go on, so the corpus is never sorted as a whole.
+Strings of three lengths are fingerprinted from their bytes and counted over all
+documents. Only positions whose shorter string is shared go on to the longer
+ones, so the corpus is never sorted.
 
 1. Every 200-byte string has an anchor, the 40-byte string in it with the
    smallest fingerprint. Equal strings have equal anchors at the same place.
