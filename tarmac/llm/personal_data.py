@@ -4,8 +4,9 @@ E-mail addresses, IP addresses, card and phone numbers in their plain forms
 are found by patterns over the whole text. A tagger trained on labelled spans
 (see ``tagger``) adds forms such as ``(555) 555-0100`` or an address written
 with spaces round the @. It reads overlapping windows wherever a digit or an @
-stands, since every span holds one. Of the readings that overlap, the one
-farthest from its window's edge counts.
+stands, since every span holds one. Readings that two
+windows cut are joined; of those that overlap, the one farthest from its
+window's edge counts.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ STRIDE = tagger.WINDOW // 2
 BATCH_WINDOWS = 4096
 
 Span = tuple[int, int, int]
+# How far a span lies from both edges of the window that it was read in, and the span.
+Reading = tuple[int, int, Span]
 
 
 def luhn(digits: str) -> bool:
@@ -126,6 +129,18 @@ def _added(kind: str, text: str) -> bool:
     return _sound(kind, text) if kind == "card" else 10 <= n <= 15 and n < len(text)
 
 
+def _joined(read: list[Reading]) -> list[Reading]:
+    """``read`` and, for readings of one kind that windows cut where they overlap, what they make together."""
+    out, chain = list(read), None
+    for left, right, (kind, a, b) in sorted(read, key=lambda x: x[2]):
+        if chain and left == 0 and chain[1] == 0 and kind == chain[2][0] and a < chain[2][2] < b:
+            chain = (chain[0], right, (kind, chain[2][1], b))
+            out.append(chain)
+        elif not chain or kind != chain[2][0] or b > chain[2][2]:
+            chain = (left, right, (kind, a, b))
+    return out
+
+
 def tagged_spans(texts: list[str], plain: list[list[Span]], weights: tagger.Weights) -> list[list[Span]]:
     """What the tagger finds in each text beside its plain spans."""
     size, owners, starts, windows = tagger.WINDOW, [], [], []
@@ -142,23 +157,22 @@ def tagged_spans(texts: list[str], plain: list[list[Span]], weights: tagger.Weig
             owners.append(n)
             starts.append(int(k) * STRIDE)
             windows.append(kinds[k * STRIDE : k * STRIDE + size])
-    read: list[list[tuple[int, Span]]] = [[] for _ in texts]
+    read: list[list[Reading]] = [[] for _ in texts]
     for at in range(0, len(windows), BATCH_WINDOWS):
         tags = tagger.decode(weights, np.stack(windows[at : at + BATCH_WINDOWS]))
         for row in np.flatnonzero(tags.any(1)):
             n, start = owners[at + row], starts[at + row]
             for kind, a, b in tagger.spans(tags[row]):
-                edge = min(a if start else size, size - b)
-                read[n].append((edge, (kind, start + a, min(start + b, len(texts[n])))))
+                read[n].append((a if start else size, size - b, (kind, start + a, min(start + b, len(texts[n])))))
     out = []
     for n, found in enumerate(read):
         taken = [(a, b) for _, a, b in plain[n]]
         kept = []
-        for _, (kind, a, b) in sorted(found, key=lambda x: (-x[0], x[1])):
-            if all(b <= c or a >= d for c, d in taken):
+        # Cut readings come last, the longest first.
+        for _, _, (kind, a, b) in sorted(_joined(found), key=lambda x: (-min(x[:2]), x[2][1] - x[2][2], x[2])):
+            if all(b <= c or a >= d for c, d in taken) and _added(KINDS[kind], texts[n][a:b]):
                 taken.append((a, b))
-                if _added(KINDS[kind], texts[n][a:b]):
-                    kept.append((kind, a, b))
+                kept.append((kind, a, b))
         out.append(kept)
     return out
 

@@ -177,6 +177,16 @@ def test_tagger_learns_forms_that_patterns_miss():
     assert personal_data.masked("a b@c.de f", [(0, 2, 8)]) == "a <email> f"
 
 
+def test_address_cut_by_every_window_is_found_whole(monkeypatch):
+    address = "longer.name.of.one @ post.office.example.tests"  # made up for the test
+    text = "x" * 19 + " " + address + " " + "x" * 60
+    tags = np.zeros((2, 64), np.int64)
+    tags[0, 20:] = tags[1, : len(address) - 12] = 2
+    tags[0, 20] = tags[1, 0] = 1  # what a window cuts off begins anew at its edge
+    monkeypatch.setattr(tagger, "decode", lambda weights, windows: tags)
+    assert personal_data.tagged_spans([text], [[]], None) == [[(0, 20, 20 + len(address))]]
+
+
 def test_top_matches_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     table = rng.integers(-64, 64, (90, 6))
