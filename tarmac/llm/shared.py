@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.lineage import checkpoint_dir
@@ -52,6 +52,13 @@ def bounded_count(df: DataFrame) -> int:
     return df.agg(F.count(F.lit(1))).first()[0]
 
 
+def all_finite(column: str) -> Column:
+    """Whether a vector is neither NULL nor empty and has no NULL or non-finite component."""
+    x = F.transform(F.col(column), lambda v: v.cast("double"))
+    sound = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    return F.coalesce((F.size(column) > 0) & sound, F.lit(False))
+
+
 class Slice(NamedTuple):
     """Some rows of a batch with their text as one UTF-8 byte array; text i is data[at[i]:at[i + 1]]."""
 
