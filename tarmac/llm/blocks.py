@@ -4,7 +4,8 @@ Counting every n-gram of a corpus as rows costs far more than the text itself.
 Here a block of documents sends each of its distinct keys once, with its
 count, in packed arrays dealt out by key; the totals come back to the block in
 the order in which it sent them. A key that occurs everywhere arrives once per
-block, so no key is hot.
+block, so no key is hot. A block sends at most one array per key, whatever the
+size of the corpus.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ BLOCK_BYTES = 4 << 20
 BUCKET_BYTES = 24 << 20
 PARTITION_BYTES = 32 << 20
 
+# Spark's limit on the buckets of a table.
+MOST_PARTITIONS = 100_000
+
 # Distinct keys of a block, ascending, with a count each.
 Keys = tuple[np.ndarray, np.ndarray]
 
@@ -41,65 +45,84 @@ def open_block(payload: bytes) -> Slice:
     return next(text_slices([batch], "text", 1 << 62))
 
 
-def blocks(docs: DataFrame) -> tuple[DataFrame, int]:
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers in the fewest bytes that hold the largest, compressed."""
+    width = np.min_scalar_type(int(numbers.max(initial=0))).itemsize
+    return bytes([width]) + pa.compress(numbers.astype(f"u{width}").tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data[1:], n * data[0], "zstd"), f"u{data[0]}")
+
+
+def blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
     """``docs`` (doc_id, text) as written rows (block, payload), and a number of buckets for their keys.
 
     The table is bucketed by block, so that joining it moves only what is
-    joined to it and never the text.
+    joined to it and never the text. A text over ``block_bytes`` is a block of
+    its own.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for s in text_slices(batches, "text", BLOCK_BYTES):
+        for s in text_slices(batches, "text", block_bytes):
             yield pa.record_batch([pa.array([_encode(s.rows)], pa.binary())], names=["payload"])
 
     spark = docs.sparkSession
     path = new_shared_path(spark, "blocks")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     packed = docs.mapInArrow(pack, "payload binary").withColumn("block", F.monotonically_increasing_id())
-    table = "blocks_" + path.rsplit("-", 1)[1]
-    packed.write.format("parquet").option("path", path).option("compression", "none").bucketBy(size // PARTITION_BYTES + 8, "block").saveAsTable(table)
-    return spark.table(table), size // BUCKET_BYTES + 8
+    name = "blocks_" + path.rsplit("-", 1)[1]
+    partitions = min(size // PARTITION_BYTES + 8, MOST_PARTITIONS)
+    packed.write.format("parquet").option("path", path).option("compression", "none").bucketBy(partitions, "block").saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only the name, which told Spark of the buckets; the files stay
+    return table, size // BUCKET_BYTES + 8
 
 
-def totals(table: DataFrame, keys_of: Callable[..., Keys], buckets: int, columns: tuple[str, ...] = ("payload",)) -> DataFrame:
-    """(block, totals, marked): for every block the summed counts of its keys, as uint32 in key order.
+def totals(
+    table: DataFrame, keys_of: Callable[..., Keys], buckets: int, columns: tuple[str, ...] = ("payload",), told: Callable[[np.ndarray], np.ndarray] = lambda total: total
+) -> DataFrame:
+    """(block, totals, marked): for every block what ``told`` makes of the summed counts of its keys, in key order.
 
     ``keys_of`` gets the values of ``columns`` of a block. The sum of
     ``marked`` over all blocks is the number of distinct odd keys with a count.
     """
-    cut = np.array([(k << 64) // buckets for k in range(1, buckets)], np.uint64)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, *values in zip(*(batch.column(k) for k in range(batch.num_columns))):
                 keys, counts = keys_of(*(v.as_py() for v in values))
-                ends = [0, *np.searchsorted(keys, cut).tolist(), len(keys)]
-                parts = [(k, a, b) for k, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
+                bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+                starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(keys) else bucket
+                parts = list(zip(starts.tolist(), [*starts[1:].tolist(), len(keys)]))
                 yield pa.record_batch([
-                    pa.array([k for k, _, _ in parts], pa.int32()), pa.array([block.as_py()] * len(parts), pa.int64()),
-                    pa.array([keys[a:b].tobytes() for _, a, b in parts], pa.binary()),
-                    pa.array([pa.compress(counts[a:b].astype(np.uint32).tobytes(), "zstd", asbytes=True) for _, a, b in parts], pa.binary()),
+                    pa.array(bucket[starts], pa.int64()), pa.array([block.as_py()] * len(parts), pa.int64()),
+                    pa.array([keys[a:b].tobytes() for a, b in parts], pa.binary()), pa.array([_packed(counts[a:b]) for a, b in parts], pa.binary()),
                 ], names=["bucket", "block", "keys", "counts"])
 
     def add(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("block")
         parts = [np.frombuffer(k, np.uint64) for k in group["keys"]]
-        counts = [np.frombuffer(pa.decompress(c, 4 * len(k), "zstd"), np.uint32) for c, k in zip(group["counts"], parts)]
-        found, place = np.unique(np.concatenate(parts), return_inverse=True)
-        total = np.minimum(np.bincount(place, np.concatenate(counts), len(found)), 2**32 - 1).astype(np.uint32)
-        marked = [int(np.count_nonzero(total[found % np.uint64(2) == 1])), *[0] * (len(parts) - 1)]
-        total = total[place]
-        ends = np.cumsum([0, *map(len, parts)])
-        answers = [pa.compress(total[a:b].tobytes(), "zstd", asbytes=True) for a, b in zip(ends, ends[1:])]
-        return pd.DataFrame({"block": group["block"], "bucket": group["bucket"], "n": list(map(len, parts)), "totals": answers, "marked": marked})
-
-    sent = table.select("block", *columns).mapInArrow(send, "bucket int, block long, keys binary, counts binary")
+        sizes = list(map(len, parts))
+        keys = np.concatenate(parts)
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        opens = np.append(True, keys[1:] != keys[:-1])
+        counts = np.concatenate([_unpacked(c, n).astype(np.int64) for c, n in zip(group["counts"], sizes)])[order]
+        total = np.add.reduceat(counts, np.flatnonzero(opens))
+        marked = [int(np.count_nonzero((total > 0) & (keys[opens] % np.uint64(2) == 1))), *[0] * (len(parts) - 1)]
+        answers = np.empty(len(keys), np.int64)
+        answers[order] = told(total)[np.cumsum(opens) - 1]
+        ends = np.cumsum([0, *sizes])
+        return pd.DataFrame({"block": group["block"], "bucket": group["bucket"], "n": sizes, "totals": [_packed(answers[a:b]) for a, b in zip(ends, ends[1:])], "marked": marked})
+
+    sent = table.select("block", *columns).mapInArrow(send, "bucket long, block long, keys binary, counts binary")
     return (
-        sent.groupBy("bucket").applyInPandas(add, "block long, bucket int, n int, totals binary, marked long")
+        sent.groupBy("bucket").applyInPandas(add, "block long, bucket long, n int, totals binary, marked long")
         .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "n", "totals"))).alias("totals"), F.sum("marked").alias("marked"))
     )
 
 
 def joined_totals(parts: list[dict] | None) -> np.ndarray:
-    """The totals of a block's keys, in key order."""
-    return np.concatenate([np.zeros(0, np.uint32), *(np.frombuffer(pa.decompress(p["totals"], 4 * p["n"], "zstd"), np.uint32) for p in parts or [])])
+    """What a block was told of its keys, in key order."""
+    return np.concatenate([np.zeros(0, np.int64), *(_unpacked(p["totals"], p["n"]) for p in parts or [])]).astype(np.int64)

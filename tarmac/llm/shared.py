@@ -18,11 +18,16 @@ from tarmac.sources.tables import read_table
 WORD = r"[^\x20\x09-\x0D]+"
 
 _ODD = 0x9E3779B97F4A7C15
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, 9, 10, 11, 12, 13]] = True
 _CODE = np.arange(1, 257, dtype=np.uint64)
 _CODE[65:91] = _CODE[97:123]  # A-Z as a-z
-_CODE[_SPACE] = 0
+
+
+def marks(characters: bytes) -> np.ndarray:
+    """Which of the 256 byte values are among ``characters``."""
+    return np.isin(np.arange(256), list(characters))
+
+
+SPACE = marks(b" \t\n\v\f\r")
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,12 +123,13 @@ class Words(NamedTuple):
     of: np.ndarray
 
 
-def words(data: np.ndarray, at: np.ndarray) -> Words:
+def words(data: np.ndarray, at: np.ndarray, space: np.ndarray = SPACE) -> Words:
+    """The runs of bytes that ``space`` does not mark."""
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(none, none, none.astype(np.uint64), np.zeros(len(at), np.int64))
     inside = np.zeros(len(data) + 1, bool)
-    np.logical_not(_SPACE[data], out=inside[:-1])
+    np.logical_not(space[data], out=inside[:-1])
     opens = inside[:-1].copy()
     opens[1:] &= ~inside[:-2]
     closes = inside[:-1] & ~inside[1:]
@@ -134,7 +140,7 @@ def words(data: np.ndarray, at: np.ndarray) -> Words:
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     if not len(start):
         return Words(start, end, start.astype(np.uint64), np.zeros(len(at), np.int64))
-    sums = np.add.reduceat(_CODE[data] * powers(_ODD, len(data)), start)
+    sums = np.add.reduceat(np.where(space, np.uint64(0), _CODE)[data] * powers(_ODD, len(data)), start)
     shift = powers(pow(_ODD, -1, 1 << 64), len(data))[start]
     return Words(start, end, mixed(sums * shift + np.uint64(1)), np.searchsorted(start, at))
 
