@@ -80,11 +80,12 @@ def blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame,
 
 
 def totals(
-    table: DataFrame, keys_of: Callable[..., Keys], buckets: int, columns: tuple[str, ...] = ("payload",), told: Callable[[np.ndarray], np.ndarray] = lambda total: total
+    table: DataFrame, keys_of: Callable[..., Keys], buckets: int, columns: tuple[str, ...] = ("payload",), told: Callable[[np.ndarray, np.ndarray], np.ndarray] = lambda total, first: total
 ) -> DataFrame:
     """(block, totals, marked): for every block what ``told`` makes of the summed counts of its keys, in key order.
 
-    ``keys_of`` gets the values of ``columns`` of a block. The sum of
+    ``keys_of`` gets the values of ``columns`` of a block. ``told`` gets the
+    totals and whether the block is the first that has the key. The sum of
     ``marked`` over all blocks is the number of distinct odd keys with a count.
     """
 
@@ -112,7 +113,7 @@ def totals(
         total = np.add.reduceat(counts, np.flatnonzero(opens))
         marked = [int(np.count_nonzero((total > 0) & (keys[opens] % np.uint64(2) == 1))), *[0] * (len(parts) - 1)]
         answers = np.empty(len(keys), np.int64)
-        answers[order] = told(total)[np.cumsum(opens) - 1]
+        answers[order] = told(total[np.cumsum(opens) - 1], opens)
         ends = np.cumsum([0, *sizes])
         return pd.DataFrame({"block": group["block"], "bucket": group["bucket"], "n": sizes, "totals": [_packed(answers[a:b]) for a, b in zip(ends, ends[1:])], "marked": marked})
 

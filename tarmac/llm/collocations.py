@@ -3,11 +3,11 @@
 1. Words and word pairs are counted over all documents. A frequent phrase has
    only frequent pairs, so texts are cut at all others.
 2. Every shard of documents builds an FM-index of what is left, over word ids.
-   Extending intervals to the left, word by word, gives all its phrases of a
-   few words with their counts, and for each the word that always stands
-   before it and the one that always follows, if there is one.
-3. Both are summed over the shards. A phrase that always stands in a longer
-   one is dropped; the others are scored at their weakest cut.
+   Extending its intervals word by word gives all phrases of a few words with
+   their counts, which are summed over the shards. The first shard that has a
+   frequent phrase spells it out, so there is one row per phrase.
+3. A phrase that occurs as often as one of its extensions to the left or right
+   always stands in it and is dropped; the others are scored at their weakest cut.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -74,10 +73,9 @@ class PhraseIndex:
         self.before = ids[self.order - 1]  # the transform: the word before every suffix
         # Suffix k, with the word before it taken on, is suffix number j when came_from[j] == k.
         self.came_from = np.argsort(self.before, kind="stable")
-        self.changes = np.cumsum(np.append(False, self.before[1:] != self.before[:-1])[: len(ids)])
 
-    def phrases(self, most_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """For every length from 2 the phrases: a place of each, its count, and the only word before and after it (0: none)."""
+    def phrases(self, most_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For every length from 2 the phrases: one place of each, and its count."""
         label = self.ids[self.order]  # the interval of every suffix; 0 is none
         for length in range(2, most_words + 1):
             word, inner = self.before[self.came_from], label[self.came_from]
@@ -86,82 +84,105 @@ class PhraseIndex:
             opens[1:] &= (word[1:] != word[:-1]) | (inner[1:] != inner[:-1])
             label = np.where(inside, np.cumsum(opens), 0)
             first = np.flatnonzero(opens)
-            count = np.bincount(label, minlength=len(first) + 1)[1:]
-            last = first + count - 1
-            after = self.ids[self.order[first] + length]  # sorted by what follows: equal at both ends, equal throughout
-            yield (
-                length, self.order[first], count,
-                np.where(self.changes[first] == self.changes[last], self.before[first], 0),
-                np.where(after == self.ids[self.order[last] + length], after, 0),
-            )
-
-
-def _shard_phrases(most_words: int):
-    """Phrases of every block with their counts. Rows of no words count all words of a language."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield length, self.order[first], np.bincount(label, minlength=len(first) + 1)[1:]
+
+
+class ShardPhrases:
+    """The longer phrases of a block, from texts cut at rare pairs."""
+
+    def __init__(self, payload: bytes, pairs: list[dict], most_words: int):
+        self.shard = ShardWords(payload)
+        self.known, _ = self.shard.keys()
+        self.told = joined_totals(pairs)
+        joined = np.zeros(len(self.shard.word) + 1, bool)  # whether a word and the next make a frequent pair
+        joined[self.shard.follows] = self.told[np.searchsorted(self.known, self.shard.pair)] > 0
+        kept = np.flatnonzero(joined[:-1] | np.append(False, joined[:-2])[: len(self.shard.word)])
+        ends = ~joined[kept]
+        ids = np.zeros(len(kept) + int(ends.sum()), np.int64)
+        places = np.arange(len(kept)) + np.cumsum(ends) - ends
+        ids[places] = np.searchsorted(self.known, self.shard.word[kept]) + 1
+        at = np.zeros(len(ids), np.int64)
+        at[places] = kept
+        keys, counts, first, lengths = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for length, place, count in PhraseIndex(ids).phrases(most_words):
+            if length > 2:  # pairs are counted already
+                first.append(at[place])
+                counts.append(count)
+                lengths.append(np.full(len(place), length))
+                keys.append(mixed(ngram_at(self.shard.word, first[-1], length)))
+        order = np.argsort(np.concatenate(keys))
+        self.keys, self.counts, self.first, self.lengths = (np.concatenate(c)[order] for c in (keys, counts, first, lengths))
+
+    def spelled(self, first: np.ndarray, length: int) -> pa.Array:
+        """The phrases of ``length`` words from the words ``first`` on."""
+        place = (first[:, None] + np.arange(length)).ravel()
+        own = [self.shard.data[a:b].tobytes().lower() for a, b in zip(self.shard.found.start[place], self.shard.found.end[place])]
+        return pa.array([b" ".join(own[k : k + length]) for k in range(0, len(own), length)], pa.binary()).cast(pa.string())
+
+
+def ngram_at(hashes: np.ndarray, first: np.ndarray, n: int) -> np.ndarray:
+    """Hash of the n values from each of the places ``first`` on."""
+    total = np.full(len(first), n, np.uint64)
+    for k in range(n):
+        total = mixed(total + hashes[first + k])
+    return total
+
+
+def _reported(most_words: int):
+    """A row for every frequent phrase that a block is the first to have. Rows of no words count all words of a language."""
+
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for payload, answer in zip(batch.column(0), batch.column(1)):
-                shard = ShardWords(payload.as_py())
-                keys, counts = shard.keys()
-                frequent = joined_totals(answer.as_py()) > 0
-                at = lambda wanted: np.searchsorted(keys, wanted)
-                joined = np.zeros(len(shard.word) + 1, bool)  # whether a word and the next make a frequent pair
-                joined[shard.follows] = frequent[at(shard.pair)]
-                used = joined[:-1] | np.append(False, joined[:-2])[: len(shard.word)]
-                single = np.flatnonzero(frequent & (keys % np.uint64(2) == 1))
-                # Words get their place among the frequent ones as id, from 1.
-                number = np.zeros(len(keys), np.int64)
-                number[single] = np.arange(1, len(single) + 1)
-                place = np.zeros(len(single) + 1, np.int64)
-                ids = number[at(shard.word)]
-                place[ids] = np.arange(len(ids))
-                place = place[1:]
-                start, end = shard.found.start, shard.found.end
-                spelled = pa.array([shard.data[a:b].tobytes().lower() for a, b in zip(start[place], end[place])], pa.binary()).cast(pa.string())
-                language = pa.array(shard.languages, pa.string()).take(pa.array(shard.text[place]))
-
-                kept = np.flatnonzero(used)
-                ends = ~joined[kept]
-                sequence = np.zeros(len(kept) + int(ends.sum()), np.int64)
-                sequence[np.arange(len(kept)) + np.cumsum(ends) - ends] = ids[kept]
-                meaning = np.append(np.uint64(0), keys[single]).view(np.int64)
-
-                def rows(language, length, phrase, n, before, after) -> pa.RecordBatch:
+            for payload, pairs, longer in zip(*(batch.column(k) for k in range(3))):
+                block = ShardPhrases(payload.as_py(), pairs.as_py(), most_words)
+                shard, told = block.shard, joined_totals(longer.as_py())
+                languages = pa.array(shard.languages, pa.string())
+
+                def rows(first: np.ndarray, length: int, n: np.ndarray) -> pa.RecordBatch:
+                    own = n > 1
+                    first = first[own]
                     return pa.record_batch([
-                        language, pa.array(np.full(len(n), length, np.int32)), phrase, pa.array(n, pa.int64()), pa.array(before, pa.int64()), pa.array(after, pa.int64()),
-                    ], names=["lang", "words", "phrase", "n", "before", "after"])
-
-                none = np.zeros(len(single), np.int64)
-                yield rows(language, 1, spelled, counts[single], none, none)
-                all_words = pa.table({"lang": shard.languages, "n": shard.n_words}).group_by("lang").aggregate([("n", "sum")])
-                none = np.zeros(len(all_words), np.int64)
-                yield rows(all_words["lang"].combine_chunks().cast(pa.string()), 0, pa.array([""] * len(none), pa.string()), all_words["n_sum"].to_numpy(), none, none)
-                for length, first, n, before, after in PhraseIndex(sequence).phrases(most_words) if len(kept) else ():
-                    inner = sequence[first[:, None] + np.arange(length)] - 1
-                    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(first) + 1, dtype=np.int32) * length), spelled.take(pa.array(inner.ravel())))
-                    yield rows(language.take(pa.array(inner[:, 0])), length, pc.binary_join(lists, " "), n, meaning[before], meaning[after])
-
-    return count
+                        languages.take(pa.array(shard.text[first])), pa.array(np.full(len(first), length), pa.int32()), block.spelled(first, length), pa.array(n[own], pa.int64()),
+                    ], names=["lang", "words", "phrase", "n"])
+
+                place = np.zeros(len(block.known), np.int64)
+                place[np.searchsorted(block.known, shard.pair)] = shard.follows
+                place[np.searchsorted(block.known, shard.word)] = np.arange(len(shard.word))
+                single = block.known % np.uint64(2) == 1
+                yield rows(place[single], 1, block.told[single])
+                yield rows(place[~single], 2, block.told[~single])
+                for length in range(3, most_words + 1):
+                    own = block.lengths == length
+                    yield rows(block.first[own], length, told[own])
+                sums = pa.table({"lang": languages, "n": shard.n_words}).group_by("lang").aggregate([("n", "sum")]).combine_chunks()
+                yield pa.record_batch([
+                    pa.array(sums["lang"].to_pylist(), pa.string()), pa.array([0] * len(sums), pa.int32()), pa.array([""] * len(sums), pa.string()), pa.array(sums["n_sum"].to_pylist(), pa.int64()),
+                ], names=["lang", "words", "phrase", "n"])
+
+    return report
 
 
 def phrase_counts(docs: DataFrame, least: int = LEAST, most_words: int = MOST_WORDS) -> DataFrame:
     """Phrases of up to ``most_words`` words with ``least`` or more occurrences in their language.
 
-    ``docs`` has lang and text. Columns: lang, words, phrase, n, and whether
-    the phrase always stands ``inside`` a longer one of at most that many
-    words. Rows of no words hold the number of all words of a language.
+    ``docs`` has lang and text. Columns: lang, words, phrase and n. Rows of no
+    words hold the number of all words of a language. ``least`` is 2 or more.
     """
+    # The first block that has a frequent phrase gets its count, the others a 1.
+    told = lambda total, first: np.where(total >= least, np.where(first, np.maximum(total, 2), 1), 0)
     table, buckets = blocks(docs.select(F.col("lang").alias("doc_id"), "text"))
-    frequent = written(totals(table, lambda payload: ShardWords(payload).keys(), buckets, told=lambda total: total >= least), "frequent-pairs")
-    schema = "lang string, words int, phrase string, n long, before long, after long"
-    counted = table.join(frequent, "block", "left").select("payload", "totals").mapInArrow(_shard_phrases(most_words), schema)
-    always = lambda side: (F.min(side) == F.max(side)) & (F.min(side) != 0)
-    return (
-        counted.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"), (always("before") | always("after")).alias("inside"))
-        .where((F.col("n") >= least) | (F.col("words") == 0))
-        .withColumn("inside", F.col("inside") & F.col("words").between(2, most_words - 1))
-    )
+    pairs = written(totals(table, lambda payload: ShardWords(payload).keys(), buckets, told=told), "word-pairs")
+    table = table.join(pairs.select("block", F.col("totals").alias("pairs")), "block", "left")
+
+    def longer_keys(payload: bytes, pairs: list[dict]) -> Keys:
+        block = ShardPhrases(payload, pairs, most_words)
+        return block.keys, block.counts
+
+    longer = written(totals(table, longer_keys, buckets, ("payload", "pairs"), told), "phrases")
+    table = table.join(longer.select("block", F.col("totals").alias("longer")), "block", "left")
+    found = table.select("payload", "pairs", "longer").mapInArrow(_reported(most_words), "lang string, words int, phrase string, n long")
+    every_word = found.where("words = 0").groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+    return found.where("words > 0").unionByName(every_word)
 
 
 def _score(together: Column, everything: Column, first: Column, rest: Column) -> Column:
@@ -182,12 +203,14 @@ def collocations(
     they come, and an empty table gives an empty result.
     """
     docs = docs.select(F.coalesce(F.col(language_column), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text_column).alias("text"))
-    counts = written(phrase_counts(docs, least, most_words), "phrases")
+    counts = written(phrase_counts(docs, least, most_words), "phrase-counts")
     everything = counts.where("words = 0").select("lang", F.col("n").alias("n_words"))
     part = lambda name, n: counts.where("words > 0").select("lang", F.col("phrase").alias(name), F.col("n").alias(n))
     spelled = F.split("phrase", " ")
+    inner = lambda start: F.array_join(F.slice(spelled, F.lit(start), F.col("words") - 1), " ").alias("phrase")
+    extended = counts.where("words > 2").select("lang", "n", inner(2)).unionByName(counts.where("words > 2").select("lang", "n", inner(1)))
     cuts = (
-        counts.where("words > 1 AND NOT inside")
+        counts.where("words > 1").join(extended, ["lang", "phrase", "n"], "left_anti")
         .withColumn("cut", F.explode(F.sequence(F.lit(1), F.col("words") - 1)))
         .withColumn("first", F.array_join(F.slice(spelled, F.lit(1), F.col("cut")), " "))
         .withColumn("rest", F.array_join(F.slice(spelled, F.col("cut") + 1, F.col("words")), " "))

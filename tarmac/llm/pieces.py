@@ -15,6 +15,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from tarmac.llm.shared import documents, text_slices
 SPACE = "▁"  # how pieces write a space
 PARTS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Parts that a worker remembers, and the longest of them in characters.
-REMEMBERED_PARTS = 1_000_000
+REMEMBERED_PARTS = 250_000
 LONGEST_REMEMBERED = 64
 
 
@@ -65,7 +66,7 @@ class Normaliser:
     def _mapped(self, text: str, raw: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The mapped bytes, each with the place of its source byte."""
         own = np.frombuffer(raw, np.uint8)
-        present = self.first.intersection(text)
+        present = self.first and self.first.intersection(text)
         if not present:
             return own, np.arange(len(own))
         parts, places, at = [], [], 0
@@ -113,32 +114,43 @@ class Model:
         proto.normalizer_spec.add_dummy_prefix = proto.normalizer_spec.remove_extra_whitespaces = False
         self.plain = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
         kinds = sentencepiece_model_pb2.ModelProto.SentencePiece
-        self.ids = {p.piece: k for k, p in enumerate(proto.pieces)}
         self.bytes = {p.piece for p in proto.pieces if p.type == kinds.BYTE}
+        self.sizes = np.array([1 if p.type == kinds.BYTE else len(p.piece.encode()) for p in proto.pieces], np.int32)
         self.parted = not any(p.type == kinds.USER_DEFINED or re.search(f"[^{SPACE}]{SPACE}", p.piece) for p in proto.pieces)
+        self.unknown = self.plain.unk_id()
         self.known: dict[str, bytes] = {}
 
     def _learn(self, parts: list[str]) -> None:
-        for part, pieces in zip(parts, self.plain.encode(parts, out_type=str, num_threads=1)):
-            ids = [self.ids.get(p, self.plain.unk_id()) for p in pieces]
-            sizes = [1 if p in self.bytes else len(p.encode()) for p in pieces]
-            self.known[part] = np.array([ids, sizes], np.int32).T.tobytes()
-
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Piece ids, and the source byte at which each piece ends."""
-        normal, places = self.normalised(text)
-        parts = PARTS.findall(normal) if self.parted else [normal] if normal else []
-        new = [p for p in set(parts) if p not in self.known]
+        """Remember id and size in bytes of the pieces of each part."""
+        found = self.plain.encode(parts, num_threads=1)
+        ends = np.cumsum([0, *map(len, found)]).tolist()
+        pieces = np.empty((ends[-1], 2), np.int32)
+        pieces[:, 0] = np.fromiter(chain.from_iterable(found), np.int32, ends[-1])
+        pieces[:, 1] = self.sizes[pieces[:, 0]]
+        for k in np.unique(np.searchsorted(ends, np.flatnonzero(pieces[:, 0] == self.unknown), "right") - 1):
+            # An unknown piece stands for the characters it was made of.
+            pieces[ends[k] : ends[k + 1], 1] = [1 if p in self.bytes else len(p.encode()) for p in self.plain.encode(parts[k], out_type=str)]
+        data = pieces.tobytes()
+        self.known.update((part, data[8 * a : 8 * b]) for part, a, b in zip(parts, ends, ends[1:]))
+
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each text its piece ids, and the source byte at which each piece ends."""
+        normal = [self.normalised(text) for text in texts]
+        parts = [PARTS.findall(text) if self.parted else [text] if text else [] for text, _ in normal]
+        new = set().union(*parts).difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED_PARTS:
+            self.known.clear()
+            new = set().union(*parts)
         if new:
-            if len(self.known) + len(new) > REMEMBERED_PARTS:
-                self.known.clear()
-                new = list(set(parts))
-            self._learn(new)
-        found = np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.int32).reshape(-1, 2)
+            self._learn(list(new))
+        out = []
+        for (_, places), own in zip(normal, parts):
+            found = np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.int32).reshape(-1, 2)
+            out.append((found[:, 0], places[np.cumsum(found[:, 1], dtype=np.int64)].astype(np.int32)))
         for part in new:
             if len(part) > LONGEST_REMEMBERED:
                 del self.known[part]
-        return found[:, 0], places[np.cumsum(found[:, 1], dtype=np.int64)].astype(np.int32)
+        return out
 
 
 @lru_cache(maxsize=2)
@@ -162,7 +174,7 @@ def encoded(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_co
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = model(model_path)
         for s in text_slices(batches, "text"):
-            found = [own.encode(t or "") for t in s.rows.column(1).to_pylist()]
+            found = own.encode([t or "" for t in s.rows.column(1).to_pylist()])
             yield pa.record_batch([s.rows.column(0), *map(_lists, zip(*found))], names=["doc_id", "ids", "ends"])
 
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
@@ -177,7 +189,7 @@ def decoded(table: DataFrame, model_path: str, ids_column: str = "ids") -> DataF
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = model(model_path).whole
         for batch in batches:
-            texts = [None if ids is None else own.decode(ids) for ids in batch.column(place).to_pylist()]
+            texts = [own.decode(ids.values.to_numpy(zero_copy_only=False).tolist()) if ids.is_valid else None for ids in batch.column(place)]
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
 
     return table.mapInArrow(decode, StructType([*table.schema.fields, StructField("decoded", StringType())]))

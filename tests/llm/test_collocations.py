@@ -60,5 +60,5 @@ def test_index_counts_every_phrase():
     rng = np.random.default_rng(7)
     ids = np.append(rng.integers(0, 4, 500), 0)
     want = Counter(tuple(ids[i : i + k].tolist()) for k in range(2, 6) for i in range(len(ids) - k + 1) if ids[i : i + k].all())
-    got = {tuple(ids[at : at + k].tolist()): int(n) for k, first, count, _, _ in collocations.PhraseIndex(ids).phrases(5) for at, n in zip(first, count)}
+    got = {tuple(ids[at : at + k].tolist()): int(n) for k, first, count in collocations.PhraseIndex(ids).phrases(5) for at, n in zip(first, count)}
     assert got == want

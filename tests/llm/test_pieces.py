@@ -38,7 +38,7 @@ def test_ids_and_texts_equal_the_library(spark, path):
 def test_places_cut_the_source_into_its_pieces(path):
     model = pieces.model(path)
     for text in filter(None, TEXTS):
-        raw, (ids, ends) = text.encode(), model.encode(text)
+        raw, [(ids, ends)] = text.encode(), model.encode([text])
         parts = [raw[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
         assert b"".join(parts) == raw
         for part, piece in list(zip(parts, model.whole.id_to_piece(ids.tolist())))[1:]:
