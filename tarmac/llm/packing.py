@@ -14,23 +14,26 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tarmac.llm.shared import bounded_count, documents, written
+from tarmac.llm.shared import documents, text_slices, written
 
 CAPACITY = 2048
 END_ID = 1
-FINEST_CLASS = 64
 # A piece may leave this part of its slot empty before it is cut again.
 SLACK = 1 / 64
 # Distinct words whose ids a worker remembers.
 REMEMBERED_WORDS = 1_000_000
-PIECES_PER_BUCKET = 10_000
+WORDS_AT_ONCE = 64
+WORD_END = "</w>"  # how the vocabulary marks the last piece of a word
+PIECES_PER_BUCKET = 2_000
 
 PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, class int"
 
@@ -40,8 +43,8 @@ def _rest_pieces(rest: int, capacity: int) -> tuple[int, ...]:
     pieces = []
     while rest:
         k = capacity // rest
-        slot = capacity // min(k, FINEST_CLASS)
-        if k >= FINEST_CLASS or slot - rest <= SLACK * slot:
+        slot = capacity // k
+        if slot - rest <= SLACK * slot:  # always so for short rests
             pieces.append(rest)
             break
         pieces.append(capacity // (k + 1))
@@ -54,30 +57,71 @@ def piece_lengths(n: int, capacity: int = CAPACITY) -> list[int]:
     return [capacity] * (n // capacity) + list(_rest_pieces(n % capacity, capacity))
 
 
+class WordIds:
+    """The ids of words by a tokenizer that ends every word with a piece of its own kind; a worker remembers them."""
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.is_last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.is_last[[k for piece, k in vocabulary.items() if piece.endswith(WORD_END)]] = True
+        self.known: dict[bytes, bytes] = {b"": b""}
+
+    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, words: list[bytes]) -> None:
+        """Words of letters alone are encoded many at a time, which is twice as fast, and told apart by their last pieces."""
+        texts = [w.decode("utf-8", "replace") for w in words]
+        single = [k for k, text in enumerate(texts) if not text.isalpha()]
+        letters = [k for k, text in enumerate(texts) if text.isalpha()]
+        groups = [letters[k : k + WORDS_AT_ONCE] for k in range(0, len(letters), WORDS_AT_ONCE)]
+        for group, ids in zip(groups, self._encoded([" ".join([texts[k] for k in group]) for group in groups])):
+            ends = (4 * np.flatnonzero(self.is_last[ids]) + 4).tolist()
+            if len(ends) == len(group):
+                data = ids.tobytes()
+                self.known.update((words[k], data[a:b]) for k, a, b in zip(group, [0, *ends], ends))
+            else:
+                single += group
+        self.known.update((words[k], ids.tobytes()) for k, ids in zip(single, self._encoded([texts[k] for k in single])))
+
+
 @lru_cache(maxsize=1)
-def _tokenizer(path: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+def _word_ids(path: str) -> WordIds:
+    return WordIds(path)
+
 
-    return Tokenizer.from_file(path), {}
+def _parts(word: bytes) -> tuple[bytes, bytes]:
+    """What the ids of a word consist of: the word in lower case, and the punctuation after its last letter or digit."""
+    if b"<|" in word:  # maybe a special token, which is matched as written
+        return word, b""
+    word = word.lower()
+    core = word.rstrip(b".,;:!?")
+    return (core, word[len(core) :]) if core[-1:].isalnum() else (word, b"")
 
 
-def encoded(text: bytes, path: str) -> bytes:
-    """The ids of a text as little-endian unsigned 32-bit numbers.
+def encoded(texts: list[bytes], path: str) -> list[bytes]:
+    """The ids of each text as little-endian unsigned 32-bit numbers.
 
-    The tokenizer drops white space and never joins characters across it, so
-    a text is the sequence of its words, whose ids are remembered.
+    The tokenizer drops white space and case and never joins characters across
+    white space, or a letter and the punctuation after it. So a text is the
+    sequence of its words, whose ids are remembered.
     """
-    tokenizer, known = _tokenizer(path)
-    found = text.split()
-    new = list(set(found).difference(known))
-    if new:
-        if len(known) + len(new) > REMEMBERED_WORDS:
-            known.clear()
-            new = list(set(found))
-        for word, x in zip(new, tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)):
-            known[word] = b"".join(i.to_bytes(4, "little") for i in x.ids)
-    return b"".join(map(known.__getitem__, found))
+    words = _word_ids(path)
+    known = words.known
+    found = [text.split() for text in texts]
+    new = set().union(*found).difference(known)
+    if len(known) + len(new) > REMEMBERED_WORDS:
+        known.clear()
+        known[b""] = b""
+        new = set().union(*found)
+    parts = {word: _parts(word) for word in new}
+    words.learn(list(set(chain.from_iterable(parts.values())).difference(known)))
+    known.update((word, known[core] + known[rest]) for word, (core, rest) in parts.items())
+    return [b"".join(map(known.__getitem__, own)) for own in found]
 
 
 def document_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -85,13 +129,15 @@ def document_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, i
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = END_ID.to_bytes(4, "little")
-        for batch in batches:
+        for rows, data, at in text_slices(batches, "text"):
             out: list[tuple] = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = memoryview(encoded((text.as_py() or "").encode(), tokenizer) + end)
+            raw = data.tobytes()
+            texts = [raw[a:b] for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
+            for doc_id, own in zip(rows.column(0).to_pylist(), encoded(texts, tokenizer)):
+                ids = memoryview(own + end)
                 start, total = 0, len(ids) // 4
                 for n in piece_lengths(total, capacity):
-                    out.append((doc_id, start, n, zlib.crc32(ids[4 * start : 4 * (start + n)]), total, min(capacity // n, FINEST_CLASS)))
+                    out.append((doc_id, start, n, zlib.crc32(ids[4 * start : 4 * (start + n)]), total, capacity // n))
                     start += n
             columns = list(zip(*out)) or [()] * 6
             kinds = [pa.int64()] * 5 + [pa.int32()]
@@ -124,8 +170,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     packed as often as they come; an empty table gives an empty result.
     """
     order = ["doc_id", "start", "ids_crc32"]
-    buckets = bounded_count(pieces) // PIECES_PER_BUCKET + 1
-    dealt = pieces.withColumn("bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)))
+    sizes = pieces.groupBy("class").agg(F.floor(F.count(F.lit(1)) / PIECES_PER_BUCKET + 1).alias("buckets"))
+    dealt = pieces.join(sizes, "class").withColumn("bucket", F.pmod(F.xxhash64(*order), "buckets"))
     counts = dealt.groupBy("class", "bucket").agg(F.count(F.lit(1)).alias("n"))
     whole = W.partitionBy("class")
     before = counts.select(
@@ -144,7 +190,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     in_order = W.partitionBy("sequence_id").orderBy("number").rowsBetween(W.unboundedPreceding, -1)
     filled = (
         numbered.where(full)
-        .withColumn("sequence_id", F.col("sequence") * (FINEST_CLASS + 1) + F.col("class"))
+        .withColumn("sequence_id", F.col("sequence") * (capacity + 1) + F.col("class"))
         .withColumn("offset", F.coalesce(F.sum("length").over(in_order), F.lit(0)))
     )
     # At most class - 1 pieces of every class, whatever the size of the data.
@@ -152,7 +198,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         _pack_leftovers(capacity), "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence long, place long"
     )
     return filled.select(*columns, "sequence_id", "offset").unionByName(
-        left.select(*columns, (F.col("sequence") * (FINEST_CLASS + 1)).alias("sequence_id"), F.col("place").alias("offset"))
+        left.select(*columns, (F.col("sequence") * (capacity + 1)).alias("sequence_id"), F.col("place").alias("offset"))
     )
 
 

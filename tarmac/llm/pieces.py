@@ -30,7 +30,7 @@ from tarmac.llm.shared import documents, text_slices
 SPACE = "▁"  # how pieces write a space
 PARTS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Parts that a worker remembers, and the longest of them in characters.
-REMEMBERED_PARTS = 250_000
+REMEMBERED_PARTS = 500_000
 LONGEST_REMEMBERED = 64
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import os
 import random
 import re
 import zlib
@@ -11,6 +12,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tarmac.llm import fuzzy_passages, language_model, mixing, near_duplicates, packing, personal_data, quality, repeated_text, tagger, top_matches, url_lists
 
@@ -91,8 +94,10 @@ def test_language_model_base_scores_and_gain_on_held_out_texts(docs, texts, none
 def test_packing_is_a_round_trip_with_little_padding(docs, texts, none):
     rows = packing.packed_documents(docs).collect()
     assert {r.doc_id for r in rows} == set(range(len(texts)))
-    for doc_id in range(len(texts)):
-        at = 0
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for doc_id, text in enumerate(texts):
+        at, ids = 0, np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, packing.END_ID], "<u4")
+        assert all(r.ids_crc32 == zlib.crc32(ids[r.start : r.start + r.length].tobytes()) and r.doc_tokens == len(ids) for r in rows if r.doc_id == doc_id)
         for r in sorted((r for r in rows if r.doc_id == doc_id), key=lambda r: r.start):
             assert r.start == at
             at += r.length
@@ -106,6 +111,22 @@ def test_packing_is_a_round_trip_with_little_padding(docs, texts, none):
     assert packing.packed_documents(none).count() == 0
 
 
+def test_remembered_words_give_the_ids_of_whole_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    text = "It's The END, the end... (x) ÉTÉ. été!? O'RE, 'S 12,5. <|ENDOFTEXT|> <|endoftext|>. Σ. ΟΔΟΣ, a\u0301. e.g., ... \u00a0x"
+    ids = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert packing.encoded([text.encode(), b""], path) == [np.array(ids, "<u4").tobytes(), b""]
+
+
+@pytest.mark.parametrize("words", [0, 4, 40, 300])
+def test_short_documents_fill_their_sequences(spark, words):
+    n = 300_000 // (words + 1)
+    docs = spark.range(n).select(F.col("id").alias("doc_id"), F.repeat(F.lit("a "), words).alias("text"))
+    rows = packing.packed_documents(docs)
+    tokens, sequences = rows.agg(F.sum("length"), F.count_distinct("sequence_id")).first()
+    assert tokens == n * (words + 1) >= 0.95 * sequences * packing.CAPACITY
+
+
 def test_mix_meets_targets_and_repeats(docs, none):
     rows = mixing.mix(docs).collect()
     assert sorted(map(tuple, rows), key=str) == sorted(map(tuple, mixing.mix(docs).collect()), key=str)
