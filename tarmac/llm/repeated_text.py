@@ -1,15 +1,19 @@
 """Remove every byte covered by a string of 200 bytes that starts anywhere else too.
 
-Strings of three lengths are fingerprinted from their bytes and counted over all
-documents. Only positions whose shorter string is shared go on to the longer
-ones, so the corpus is never sorted.
+Every place of a text belongs to a bucket: that of the string of some bytes
+that starts there. Buckets of 8 bytes are refined by the buckets of later
+offsets: where a place and the one 8 bytes on keep their buckets, the 16 bytes
+are equal, then 32, and so on, each round using the one before. A bucket's
+identifier follows from its string alone, so all workers give the same; sorting
+the identifiers from all documents tells which buckets hold more than one
+place. Places alone in their bucket are settled and leave.
 
 1. Every 200-byte string has an anchor, the 40-byte string in it with the
-   smallest fingerprint. Equal strings have equal anchors at the same place.
+   smallest identifier. Equal strings have equal anchors at the same place.
 2. Strings with a shared anchor are taken in runs of 16 starts, laid out from
    the anchor. If all that a run covers occurs again, so does each of its
    strings; if what its strings have in common does not, none of them does.
-3. Only runs between the two compare their strings one by one.
+3. Only runs between the two have the buckets of their single strings sorted.
 """
 
 from __future__ import annotations
@@ -23,10 +27,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.blocks import Keys, blocks, joined_totals, open_block, totals
-from tarmac.llm.shared import documents, mixed, powers, written
+from tarmac.llm.shared import documents, mixed, written
 
 LENGTH, ANCHOR, RUN = 200, 40, 16
-_BASE = 0xD6E8FEB86659FD93
+# Length of the strings whose buckets come first, and what joins two identifiers.
+FIRST = 8
+_JOIN = np.uint64(0xD6E8FEB86659FD93)
+# Text that is worked on at a time; it takes some 60 bytes of memory per byte.
+WORK_BYTES = 2 << 20
 
 
 def _lowest(x: np.ndarray, width: int) -> np.ndarray:
@@ -40,29 +48,47 @@ def _lowest(x: np.ndarray, width: int) -> np.ndarray:
 
 
 class Strings:
-    """Fingerprints of the strings of a block."""
+    """Bucket identifiers of the strings of a block."""
 
     def __init__(self, payload: bytes):
         self.block = open_block(payload)
         data, self.at = self.block.data, self.block.at
         self.n = len(data)
-        self.sums = np.zeros(self.n + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(_BASE, self.n), out=self.sums[1:])
-        self.back = powers(pow(_BASE, -1, 1 << 64), self.n + 1)
+        # The first identifiers are the bytes themselves, as numbers with their bits spread.
+        grams = np.ndarray(max(self.n - FIRST + 1, 0), "<u8", np.ascontiguousarray(data), strides=(1,)) if self.n >= FIRST else np.zeros(0, np.uint64)
+        self.buckets = {FIRST: mixed(grams)}
         self.starts, self.anchors = np.zeros(0, np.int64), np.zeros(0, np.int64)
         inside = np.zeros(self.n, bool)  # starts of strings that end within their text
         for a, b in zip(self.at[:-1], self.at[1:] - LENGTH + 1):
             inside[a : max(a, b)] = True
         if inside.any():
             bits = np.uint64(self.n.bit_length())
-            place = np.arange(self.n - ANCHOR + 1, dtype=np.uint64)
-            ranked = (self.prints(slice(0, self.n - ANCHOR + 1), ANCHOR) >> bits << bits) | place
+            ranked = self.prints(slice(0, self.n - ANCHOR + 1), ANCHOR) >> bits << bits
+            ranked |= np.arange(len(ranked), dtype=np.uint64)
             self.starts = np.flatnonzero(inside)
             self.anchors = (_lowest(ranked, LENGTH - ANCHOR + 1)[self.starts] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
 
+    def _refined(self, length: int) -> np.ndarray:
+        """Identifiers of all strings of ``length``, a power of two, from those of half the length, and so on."""
+        if length not in self.buckets:
+            done = max(n for n in self.buckets if n < length)
+            ids = self.buckets[done]
+            while done < length:
+                later = ids[done:]
+                ids = ids[: len(later)] * _JOIN
+                ids += later
+                done *= 2
+            self.buckets[length] = ids
+        return self.buckets[length]
+
     def prints(self, starts: np.ndarray | slice, length: int) -> np.ndarray:
-        ends = slice(starts.start + length, starts.stop + length) if isinstance(starts, slice) else starts + length
-        return mixed((self.sums[ends] - self.sums[starts]) * self.back[starts] + np.uint64(length))
+        """Identifiers of strings of any length: two buckets that overlap settle it."""
+        if not isinstance(starts, slice) and not len(starts):
+            return np.zeros(0, np.uint64)
+        part = 1 << (length - 1).bit_length() - 1
+        own, on = self._refined(part), length - part
+        later = slice(starts.start + on, starts.stop + on) if isinstance(starts, slice) else starts + on
+        return mixed(own[starts] * _JOIN + own[later] + np.uint64(length))
 
     def anchor_keys(self) -> Keys:
         marked = np.zeros(self.n, bool)
@@ -73,7 +99,7 @@ class Strings:
         return joined_totals(answer)[np.searchsorted(keys, wanted)] if len(wanted) else np.zeros(0, np.uint32)
 
     def runs(self, anchors: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """First starts of the runs with a shared anchor; fingerprints of what a run covers (0 beyond the text) and has in common."""
+        """First starts of the runs with a shared anchor; identifiers of what a run covers (0 beyond the text) and has in common."""
         shared = np.zeros(self.n, bool)
         places = np.unique(self.anchors)
         shared[places] = self._looked_up(self.anchor_keys()[0], self.prints(places, ANCHOR), anchors) > 1
@@ -150,7 +176,7 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     bytes stay whole. A row that repeats another loses its text as any copy does.
     """
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    table, buckets = blocks(docs)
+    table, buckets = blocks(docs, WORK_BYTES)
     answer = lambda keys_of, *known: written(totals(table, keys_of, buckets, ("payload", *known)), "buckets").select("block", F.col("totals").alias(f"told_{len(known)}"))
     table = table.join(answer(lambda p: Strings(p).anchor_keys()), "block", "left")
     table = table.join(answer(lambda p, a: Strings(p).run_keys(a), "told_0"), "block", "left")

@@ -72,9 +72,10 @@ def test_repeated_bytes_equal_brute_force(docs, texts, none):
             if seen[b[k : k + 200]] > 1:
                 gone[k : k + 200] = True
         kept = bytes(c for c, g in zip(b, gone) if not g)
-        want[doc_id] = (len(b), int(gone.sum()), hashlib.sha256(kept).hexdigest())
+        spans = int(np.count_nonzero(np.diff(np.append(0, gone.astype(int))) == 1))
+        want[doc_id] = (len(b), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest())
     got = repeated_text.without_repeats(docs).collect()
-    assert {r.doc_id: (r.n_bytes, r.n_removed, r.kept_sha256) for r in got} == want
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == want
     assert repeated_text.without_repeats(none).count() == 0
 
 
