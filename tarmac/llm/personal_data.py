@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,15 +25,19 @@ from tarmac.llm import tagger
 from tarmac.llm.shared import documents
 
 KINDS = ("email", "ip", "card", "phone")
+# Every pattern passes over a run of like characters once, however long it is.
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(?:\.[0-9]+){3}"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
     "card": re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
-ADDRESS_CHARACTERS = re.compile("[A-Za-z0-9._%+@-]+")
+# An e-mail address is found by its @ and host; the characters of its name are then counted off to the left.
+HOST = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
+NAME_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 NUMBER_CHARACTERS = re.compile(r"[0-9 ().+-]+")
 TRIGGER = re.compile("[0-9@]")
+# Every form to tag has an @ or a run of at most 19 digits.
+TAGGED = re.compile("(?<![0-9])[0-9]{1,19}(?![0-9])|@")
 # Texts that give the training windows their surroundings, and how many windows are made of them.
 SAMPLE_ROWS = 500
 TRAINING_WINDOWS = 2500
@@ -61,14 +66,23 @@ def _sound(kind: str, text: str) -> bool:
     return kind == "email" or 8 <= len(_digits(text)) <= 15
 
 
+def address_spans(text: str) -> list[tuple[int, int]]:
+    """Leftmost e-mail addresses that do not overlap."""
+    found, done = [], 0
+    for host in HOST.finditer(text):
+        before = text[max(done, text.rfind("@", done, host.start()) + 1) : host.start()]
+        name = len(before) - len(before.rstrip(NAME_CHARACTERS))
+        if name:
+            done = host.end()
+            found.append((host.start() - name, done))
+    return found
+
+
 def pattern_spans(text: str) -> list[Span]:
     """(kind, start, end) of the plain forms, by kind and place; matches that fail their check are dropped."""
-    found = []
+    found = [(0, *span) for span in address_spans(text)] if "@" in text else []
     for k, kind in enumerate(KINDS):
-        if kind == "email":  # an address holds no white space: look only where an @ stands
-            words = (m for m in ADDRESS_CHARACTERS.finditer(text) if "@" in m[0]) if "@" in text else ()
-            found += [(k, w.start() + m.start(), w.start() + m.end()) for w in words for m in PATTERNS[kind].finditer(w[0])]
-        elif kind != "phone" or "+" in text:
+        if kind in PATTERNS and (kind != "phone" or "+" in text):
             found += [(k, *m.span()) for m in PATTERNS[kind].finditer(text) if _sound(kind, m[0])]
     return found
 
@@ -148,7 +162,7 @@ def tagged_spans(texts: list[str], plain: list[list[Span]], weights: tagger.Weig
         covered = np.zeros(len(text) + 1, bool)
         for _, a, b in plain[n]:
             covered[a:b] = True
-        marks = np.array([m.start() for m in TRIGGER.finditer(text)], np.int64)
+        marks = np.array([at for m in TAGGED.finditer(text) for at in (m.start(), m.end() - 1)], np.int64)
         marks = marks[~covered[marks]] // STRIDE if len(marks) else marks
         if not len(marks):
             continue

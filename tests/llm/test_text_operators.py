@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -159,6 +160,18 @@ def test_fuzzy_passages_find_the_shared_passage(docs, texts, none):
     assert fuzzy_passages.common_words([1, 2, 3, 4], [1, 3, 9, 4]) == 3
 
 
+def test_all_holders_of_a_passage_share_its_group(spark):
+    rng = random.Random(4)
+    one, two = prose_of(rng, 70), prose_of(rng, 70)
+    parts = [one] * 12 + [two] * 3 + [one[:20]]
+    rows = [(k, " ".join(prose_of(rng, 30) + part + prose_of(rng, 30)), k) for k, part in enumerate(parts)] + [(0, "a repeated id", 0), (None, " ".join(one), 1)]
+    found = fuzzy_passages.fuzzy_passages(spark.createDataFrame(rows, "doc_id long, text string, passage int")).collect()
+    groups: dict[int, set] = {}
+    for r in found:
+        groups.setdefault(r.passage_id, set()).update((r.doc_id, r.other_id))
+    assert sorted(map(sorted, groups.values())) == [list(range(12)), [12, 13, 14]] or sorted(map(sorted, groups.values())) == [list(range(1, 12)), [12, 13, 14]]
+
+
 def prose_of(rng: random.Random, n: int) -> list[str]:
     return ["".join(rng.choices("abcdefghij", k=9)) for _ in range(n)]
 
@@ -199,6 +212,29 @@ def test_tagger_learns_forms_that_patterns_miss():
     assert personal_data.masked("a b@c.de f", [(0, 2, 8)]) == "a <email> f"
 
 
+def test_plain_spans_equal_the_patterns_tried_everywhere():
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(?:\.[0-9]+){3}",
+        "card": r"[0-9](?:[\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+    rng = random.Random(2)
+    made = ["a@b.c", "1.2.3.4", "+1 (555) 555-0100", "4111 1111 1111 1111", "4111111111111111"]  # made up
+    for _ in range(20_000):
+        text = "".join(rng.choice(["@", ".", "1", "25", "a", "-", "+", " ", "x.y", "é", *made]) for _ in range(rng.randrange(14)))
+        want = [(k, *m.span()) for k, kind in enumerate(personal_data.KINDS) for m in re.finditer(patterns[kind], text) if personal_data._sound(kind, m[0])]
+        assert personal_data.pattern_spans(text) == want
+
+
+@pytest.mark.parametrize("run", ["1", "a", "@", "1.", "a@", "+1", "+1(", "1 ", "@a.b", "a.", "-1"])
+def test_long_runs_take_little_time(run):
+    text = run * (1_000_000 // len(run))
+    began = time.process_time()
+    personal_data.pattern_spans(text + "@")
+    if run == "1":
+        assert personal_data.tagged_spans([text], [[]], None) == [[]]  # nothing to read for the tagger
+    assert time.process_time() - began < 5
+
+
 def test_address_cut_by_every_window_is_found_whole(monkeypatch):
     address = "longer.name.of.one @ post.office.example.tests"  # made up for the test
     text = "x" * 19 + " " + address + " " + "x" * 60
