@@ -1,4 +1,4 @@
-"""Route-network reports: late aircraft carried over to the next flight, and airport importance."""
+"""Route-network reports: delays carried over, airport importance, peak hours and missed connections."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.parsing import is_digits
 from tarmac.operators.graph import leg_counts
 from tarmac.operators.importance import importance
+from tarmac.operators.movements import changes, peak_spans, scheduled_flights
 from tarmac.operators.turnarounds import delay_carryover
 from tarmac.plans import inputs
 from tarmac.sources.flights import FLIGHT_FIELDS
@@ -27,3 +28,13 @@ def aircraft_delay_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of steps that a traveller taking random flights spends at each airport."""
     return importance(leg_counts(inputs.flights(spark, data_dir).where(is_digits("year"))))
+
+
+def airport_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest 60 minutes of every airport, by actual take-offs and landings."""
+    return peak_spans(scheduled_flights(inputs.flights(spark, data_dir)))
+
+
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per airport: planned changes of 30 to 180 minutes, and those with under 30 minutes left in fact."""
+    return changes(scheduled_flights(inputs.flights(spark, data_dir)))

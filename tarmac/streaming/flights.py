@@ -187,8 +187,13 @@ def daily_origin_counts(lines: DataFrame) -> DataFrame:
 
 
 def departure_time() -> Column:
-    """Scheduled departure as a UTC timestamp from the date fields and ``crs_dep_time`` (hhmm)."""
-    hhmm = F.when(is_digits("crs_dep_time"), F.trim("crs_dep_time").try_cast("int"))
+    """Scheduled departure as a UTC timestamp."""
+    return scheduled_time("crs_dep_time")
+
+
+def scheduled_time(field: str) -> Column:
+    """``field`` (hhmm) on the departure date as a UTC timestamp; NULL unless all are digits naming a real date and time."""
+    hhmm = F.when(is_digits(field), F.trim(field).try_cast("int"))
     parts = [F.when(is_digits(c), F.trim(c).try_cast("int")) for c in ("year", "month", "day_of_month")]
     return F.try_make_timestamp(
         *parts, integer_divide(hhmm, F.lit(100)).cast("int"), (hhmm % 100), F.lit(0), F.lit("UTC")
