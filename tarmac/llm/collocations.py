@@ -28,6 +28,7 @@ BREAKS = marks(b".,;:!?\n\v\f\r")  # no phrase reaches across these
 APART = BREAKS | marks(b" \t")
 LEAST, MOST_WORDS, REPORTED = 100, 5, 2000
 NO_LANGUAGE = "und"
+SHARD_BYTES = 2 << 20
 
 
 class ShardWords:
@@ -170,7 +171,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, most_words: int = MOST_WO
     """
     # The first block that has a frequent phrase gets its count, the others a 1.
     told = lambda total, first: np.where(total >= least, np.where(first, np.maximum(total, 2), 1), 0)
-    table, buckets = blocks(docs.select(F.col("lang").alias("doc_id"), "text"))
+    table, buckets = blocks(docs.select(F.col("lang").alias("doc_id"), "text"), SHARD_BYTES)
     pairs = written(totals(table, lambda payload: ShardWords(payload).keys(), buckets, told=told), "word-pairs")
     table = table.join(pairs.select("block", F.col("totals").alias("pairs")), "block", "left")
 
