@@ -14,7 +14,6 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -33,6 +32,7 @@ SLACK = 1 / 64
 REMEMBERED_WORDS = 1_000_000
 WORDS_AT_ONCE = 64
 WORD_END = "</w>"  # how the vocabulary marks the last piece of a word
+ENDINGS = b".,;:!?"  # punctuation after a word, encoded apart from it
 PIECES_PER_BUCKET = 2_000
 
 PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, class int"
@@ -94,15 +94,6 @@ def _word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
-def _parts(word: bytes) -> tuple[bytes, bytes]:
-    """What the ids of a word consist of: the word in lower case, and the punctuation after its last letter or digit."""
-    if b"<|" in word:  # maybe a special token, which is matched as written
-        return word, b""
-    word = word.lower()
-    core = word.rstrip(b".,;:!?")
-    return (core, word[len(core) :]) if core[-1:].isalnum() else (word, b"")
-
-
 def encoded(texts: list[bytes], path: str) -> list[bytes]:
     """The ids of each text as little-endian unsigned 32-bit numbers.
 
@@ -112,15 +103,17 @@ def encoded(texts: list[bytes], path: str) -> list[bytes]:
     """
     words = _word_ids(path)
     known = words.known
-    found = [text.split() for text in texts]
+    # A special token is matched as written, so a text that may have one keeps its case.
+    found = [(text if b"<|" in text else text.lower()).split() for text in texts]
     new = set().union(*found).difference(known)
     if len(known) + len(new) > REMEMBERED_WORDS:
         known.clear()
         known[b""] = b""
         new = set().union(*found)
-    parts = {word: _parts(word) for word in new}
-    words.learn(list(set(chain.from_iterable(parts.values())).difference(known)))
-    known.update((word, known[core] + known[rest]) for word, (core, rest) in parts.items())
+    ended = {word: core for word in new if word[-1] in ENDINGS and (core := word.rstrip(ENDINGS))[-1:].isalnum()}
+    parts = new.difference(ended).union(ended.values(), {word[len(core) :] for word, core in ended.items()})
+    words.learn(list(parts.difference(known)))
+    known.update((word, known[core] + known[word[len(core) :]]) for word, core in ended.items())
     return [b"".join(map(known.__getitem__, own)) for own in found]
 
 
@@ -171,7 +164,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     order = ["doc_id", "start", "ids_crc32"]
     sizes = pieces.groupBy("class").agg(F.floor(F.count(F.lit(1)) / PIECES_PER_BUCKET + 1).alias("buckets"))
-    dealt = pieces.join(sizes, "class").withColumn("bucket", F.pmod(F.xxhash64(*order), "buckets"))
+    # At most one row per possible length of a piece.
+    dealt = pieces.join(F.broadcast(sizes), "class").withColumn("bucket", F.pmod(F.xxhash64(*order), "buckets"))
     counts = dealt.groupBy("class", "bucket").agg(F.count(F.lit(1)).alias("n"))
     whole = W.partitionBy("class")
     before = counts.select(
