@@ -1,22 +1,30 @@
 """Mix sources to target token weights by entropy balancing, with built-in functions only.
 
-The rates closest to "take every word once", measured over words, that meet a
-token target per source are exponential in the source's multiplier. The dual
-falls apart into one convex problem per source, whose gradient and curvature
-need only the source's word total; Newton steps solve all of them at once on
-the table of totals. Rates are then rounded to whole copies.
+Each source has a target in words. On top of that the mix is drawn towards the
+document length of the whole input, as favoured sources may hold longer or
+shorter documents than the others. Among all rates per document between 0 and
+``most`` that do both, those closest to "take every word once" have odds that
+are exponential in one multiplier per source plus one for the document's length.
+
+The multipliers minimise a convex dual. As the length binds all sources
+together, they are found by Newton steps, each of which sums gradient and
+curvature over the documents. Rates are then rounded to whole copies.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tarmac.llm.shared import WORD, documents
+from tarmac.llm.shared import WORD, documents, written
 
 MOST_COPIES = 3
+# Newton steps end when every source is this near its target, in parts of the target.
+TOLERANCE = 1e-6
 NEWTON_STEPS = 60
+# How far lengths may stay from their goal rather than tilt the rates within a source; larger is laxer.
+LENGTH_SLACK = 0.1
 # Documents whose roundings make up for each other.
 ROUNDING_BLOCK = 256
 
@@ -46,11 +54,68 @@ def source_targets(totals: DataFrame, most: int = MOST_COPIES) -> DataFrame:
     )
 
 
-def newton_rate(size: F.Column, target: F.Column) -> F.Column:
-    """exp(m) where m minimises size * exp(m) - target * m."""
-    ratio = target / size
-    step = F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(float(MOST_COPIES)), lambda m, _: m - 1 + ratio * F.exp(-m))
-    return F.when(size > 0, F.exp(step)).otherwise(F.lit(0.0))
+def tilted_rate(most: int, tilt: Column, length_tilt: Column, length: Column) -> Column:
+    """Copies per document: 1 without any tilt, always between 0 and ``most``."""
+    return most / (1 + (most - 1) * F.exp(-(tilt + length_tilt * length)))
+
+
+def _newton_step(sizes: DataFrame, state: DataFrame, most: int, longest: float) -> DataFrame:
+    """``state`` (of, source_size, target, tilt, length_tilt, off) after one damped step; ``off`` is the error before it.
+
+    The curvature is diagonal but for the row of the length, so the step of
+    the length comes first, from sums over all sources, and the others follow.
+    """
+    everything = W.partitionBy()
+    rate = tilted_rate(most, F.col("tilt"), F.col("length_tilt"), F.col("length"))
+    bend = F.col("words") * F.col("rate") * (1 - F.col("rate") / most)
+    sums = (
+        sizes.join(state, F.col("source").eqNullSafe(F.col("of")))
+        .withColumn("rate", rate)
+        .groupBy("of", "source_size", "target", "tilt", "length_tilt")
+        .agg(
+            (F.sum(F.col("words") * F.col("rate")) - F.col("target")).alias("excess"),
+            F.sum(F.col("words") * F.col("rate") * F.col("length")).alias("length_excess"),
+            F.sum(bend).alias("curve"), F.sum(bend * F.col("length")).alias("cross"), F.sum(bend * F.col("length") ** 2).alias("length_curve"),
+        )
+    )
+    # Sources taken to the limit have no curvature and stay as they are.
+    per_curve = lambda x: F.when(F.col("curve") > 0, x / F.col("curve")).otherwise(0.0)
+    slack = LENGTH_SLACK * F.sum("source_size").over(everything)
+    pull = F.sum(per_curve(F.col("cross") * F.col("excess")) - F.col("length_excess")).over(everything) - slack * F.col("length_tilt")
+    stiffness = F.sum(F.col("length_curve") - per_curve(F.col("cross") ** 2)).over(everything) + slack
+    return (
+        sums.withColumn("length_step", pull / stiffness)
+        .withColumn("step", per_curve(-F.col("excess") - F.col("cross") * F.col("length_step")))
+        .withColumn("reach", F.max(F.abs("step")).over(everything) + F.abs("length_step") * longest)
+        # Full steps near the solution, logarithmic ones far from it: the dual then falls at every step.
+        .withColumn("part", F.when(F.col("reach") > 0, F.log1p("reach") / F.col("reach")).otherwise(1.0))
+        .select(
+            "of", "source_size", "target", (F.col("tilt") + F.col("part") * F.col("step")).alias("tilt"),
+            (F.col("length_tilt") + F.col("part") * F.col("length_step")).alias("length_tilt"),
+            F.greatest(F.abs("excess") / F.col("target"), "reach").alias("off"),
+        )
+    )
+
+
+def balanced(sizes: DataFrame, targets: DataFrame, most: int = MOST_COPIES) -> DataFrame:
+    """One row per source with words: of, source_size, target, tilt and length_tilt.
+
+    ``sizes`` has source, length and words (all above 0) of documents or groups
+    of them; ``targets`` is the result of ``source_targets``. Multipliers are
+    rounded, so that sums taken in another order lead to the same mix.
+    """
+    share = F.col("target") / F.col("source_size")
+    # Without a tilt by length this meets the targets.
+    alone = F.when(share < most * (1 - TOLERANCE), F.log(share * (most - 1) / (most - share))).otherwise(float("inf"))
+    state = targets.where("source_size > 0").select(
+        F.col("source").alias("of"), "source_size", "target", alone.alias("tilt"), F.lit(0.0).alias("length_tilt"), F.lit(1.0).alias("off")
+    )
+    longest = sizes.agg(F.max(F.abs("length"))).first()[0] or 0.0
+    for _ in range(NEWTON_STEPS):
+        state = written(_newton_step(sizes, state, most, longest), "multipliers")
+        if (state.agg(F.max("off")).first()[0] or 0.0) <= TOLERANCE:
+            break
+    return state.select("of", "source_size", "target", F.round("tilt", 7).alias("tilt"), F.round("length_tilt", 7).alias("length_tilt"))
 
 
 def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", most: int = MOST_COPIES) -> DataFrame:
@@ -63,45 +128,59 @@ def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", s
     sized = docs.select(
         F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"),
         F.coalesce(F.regexp_count(F.col(text_column), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        F.xxhash64(F.col(id_column), F.col(text_column)).alias("hash"),
     )
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n_docs"))
-    rates = source_targets(totals, most).select(
-        F.col("source").alias("of"), "source_size", "target", "n_docs",
-        F.least(newton_rate(F.col("source_size"), F.col("target")), F.lit(float(most))).alias("rate"),
+    sized = written(sized, "document-sizes")
+    # Documents of one source and size have one rate, so the steps need only their number.
+    sizes = sized.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n"))
+    totals = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"), F.sum("n").alias("n_docs"))
+    targets = written(source_targets(totals, most), "targets")
+    log_size, words = F.log(F.greatest("size", F.lit(1))), F.col("size") * F.col("n")
+    usual, squares = sizes.where("size > 0").agg(F.sum(words * log_size) / F.sum(words), F.sum(words * log_size**2) / F.sum(words)).first()
+    usual, spread = round(usual or 0.0, 6), round(max((squares or 0.0) - (usual or 0.0) ** 2, 0.0) ** 0.5, 6)
+    length = (log_size - usual) / (spread or 1.0)
+    weighed = written(sizes.where("size > 0").select("source", length.alias("length"), words.alias("words")), "lengths")
+    tilts = balanced(weighed, targets, most).select("of", "tilt", "length_tilt")
+    per_source = targets.join(tilts, F.col("source").eqNullSafe(F.col("of")), "left").select(
+        F.col("source").alias("of"), "source_size", "target", "n_docs", "tilt", "length_tilt"
     )
-    rated = sized.join(rates, F.col("source").eqNullSafe(F.col("of"))).withColumn(
-        "block", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n_docs") / ROUNDING_BLOCK))
+    rate = F.coalesce(tilted_rate(most, F.col("tilt"), F.col("length_tilt"), length), F.lit(0.0))
+    rated = sized.join(per_source, F.col("source").eqNullSafe(F.col("of"))).withColumn("rate", rate).withColumn(
+        "block", F.pmod("hash", F.ceil(F.col("n_docs") / ROUNDING_BLOCK))
     )
-    # From the longest document down, take one more copy when the words still owed are nearer to it than to none.
-    part = F.col("rate") - F.floor("rate")
 
+    # From the longest document down, take one more copy when the words still owed are nearer to it than to none.
     def owed(state, doc):
+        part = doc["rate"] - F.floor(doc["rate"])
         due = state["due"] + doc["size"] * part
         more = ((due * 2 >= doc["size"]) & (part > 0)).cast("int")
+        copies = (F.floor(doc["rate"]) + more).cast("int")
         return F.struct(
             (due - more * doc["size"]).alias("due"),
-            F.concat(state["done"], F.array(F.struct(doc["doc_id"].alias("doc_id"), doc["size"].alias("size"), more.alias("more")))).alias("done"),
+            F.concat(state["done"], F.array(F.struct(
+                doc["doc_id"].alias("doc_id"), doc["size"].alias("size"), doc["rate"].alias("rate"), copies.alias("copies")
+            ))).alias("done"),
         )
 
     id_type = sized.schema["doc_id"].dataType.simpleString()
-    start = F.struct(F.lit(0.0).alias("due"), F.array().cast(f"array<struct<doc_id:{id_type},size:bigint,more:int>>").alias("done"))
+    start = F.struct(F.lit(0.0).alias("due"), F.array().cast(f"array<struct<doc_id:{id_type},size:bigint,rate:double,copies:int>>").alias("done"))
     return (
-        rated.groupBy("source", "source_size", "target", "rate", "block")
-        .agg(F.sort_array(F.collect_list(F.struct("size", "doc_id")), asc=False).alias("docs"))
-        .select("source", "source_size", "target", "rate", F.explode(F.aggregate("docs", start, owed)["done"]).alias("doc"))
-        .withColumn("copies", (F.floor("rate") + F.col("doc.more")).cast("int"))
+        rated.groupBy("source", "source_size", "target", "block")
+        .agg(F.sort_array(F.collect_list(F.struct("size", "doc_id", "rate")), asc=False).alias("docs"))
+        .select("source", "source_size", "target", F.explode(F.aggregate("docs", start, owed)["done"]).alias("doc"))
         .select(
-            F.col("doc.doc_id").alias("doc_id"), F.col("doc.size").alias("size"), "source_size", "target",
-            (F.col("doc.size") * F.col("copies")).alias("taken"), "source", "copies",
+            "doc.doc_id", "doc.size", "source_size", "target",
+            (F.col("doc.size") * F.col("doc.copies")).alias("taken"), "source", "doc.copies", "doc.rate",
         )
     )
 
 
 def mixture(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
     """``docs`` with every row as often as the mix takes it; rows without an id stay once."""
-    copies = mix(docs, id_column, text_column, source_column).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("mixed_copies"))
-    taken = docs.join(copies, F.col(id_column) == F.col("mixed_id"), "left").withColumn("mixed_copies", F.coalesce("mixed_copies", F.lit(1)))
-    return taken.where("mixed_copies > 0").withColumn("mixed_copies", F.explode(F.sequence(F.lit(1), "mixed_copies"))).select(*docs.columns)
+    copies = mix(docs, id_column, text_column, source_column).groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    rows = docs.select(F.struct("*").alias("row"))
+    taken = rows.join(copies, F.col("row")[id_column] == F.col("doc_id"), "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
+    return taken.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

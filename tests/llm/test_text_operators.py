@@ -141,6 +141,30 @@ def test_mix_meets_targets_and_repeats(docs, none):
     assert mixing.mixture(docs).columns == docs.columns
 
 
+def test_mix_balances_lengths_across_sources(spark):
+    rng = random.Random(3)
+    # Source b, which weighs more, has the shorter documents.
+    rows = [(k, "w " * int(rng.lognormvariate(5 if k % 3 else 4, 0.7) + 1), "ab"[k % 3 == 0], k) for k in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies int")
+    mixed = mixing.mix(docs).collect()
+    size = {s: sum(len(t) // 2 for _, t, source, _ in rows if source == s) for s in "ab"}
+    level = sum(size.values()) / 3
+    want = {"b": min(2 * level, 3 * size["b"])}
+    want["a"] = min(sum(size.values()) - want["b"], 3 * size["a"])
+    mean = lambda weight: sum(weight(r) * math.log(r.size) for r in mixed) / sum(weight(r) for r in mixed)
+    usual = mean(lambda r: r.size)
+    for source in "ab":
+        own = [r for r in mixed if r.source == source]
+        assert own[0].target == pytest.approx(want[source])
+        assert sum(r.size * r.rate for r in own) == pytest.approx(want[source], rel=1e-5)
+        assert sum(r.taken for r in own) == pytest.approx(want[source], rel=0.01)
+        assert source == "b" and want["b"] == 3 * size["b"] or len({r.rate for r in own}) > 10
+    even = mean(lambda r: r.size * r.target / r.source_size)
+    assert abs(mean(lambda r: r.taken) - usual) < 0.5 * abs(even - usual)
+    taken = Counter(r.doc_id for r in mixing.mixture(docs).collect())
+    assert taken == Counter({r.doc_id: r.copies for r in mixed if r.copies})
+
+
 def test_quality_measures(docs, texts, none):
     got = {r.row.doc_id: r for r in quality.measured(docs).collect()}
     for k, text in enumerate(texts):
