@@ -1,7 +1,8 @@
 """Incremental, restartable load of delivered flight files.
 
 Each delivered file is the unit of work. A run loads the files missing from a
-ledger in arrival order, a few files per batch. Every batch writes its rows
+ledger in arrival order, a few files per batch; their lines are first staged by
+batch in one pass over the input. Every batch writes its rows
 under a new load id (nothing is ever overwritten or deleted) and is recorded
 in the ledger, with its load id, only after its rows are written. Readers keep
 the rows of recorded load ids only, so the rows of a batch interrupted before
@@ -16,17 +17,19 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.sources.flights import DELIVERY_COLUMNS, FLIGHT_FIELDS, reject_reason, typed_flight_columns
+from tarmac.sources.tables import staged
 
 # Typed-table columns in their published order.
 TYPED_COLUMNS = DELIVERY_COLUMNS + FLIGHT_FIELDS
 # Partition column naming the batch that wrote a row.
 LOAD_ID = "load_id"
+# Partition column of the lines staged for a run.
+BATCH = "batch"
 
 
 @dataclass(frozen=True)
@@ -84,14 +87,12 @@ def _new_lines(batch: DataFrame, files: list[str], paths: LoadPaths) -> DataFram
     return batch
 
 
-def _write_batch(lines: DataFrame, files: list[str], paths: LoadPaths) -> None:
-    # The batch (a few delivered files) is read once and kept for its three writes.
-    batch = lines.where(F.col("src_file").isin(files)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        load_id = write_rows(_new_lines(batch, files, paths), paths)
-        record_files(batch, paths, load_id)
-    finally:
-        batch.unpersist()
+def _by_batch(lines: DataFrame, batches: list[list[str]]) -> DataFrame:
+    """The lines of all batches, written once with a folder per batch, so that a batch reads its own files only."""
+    numbers = lines.sparkSession.createDataFrame(
+        [(name, n) for n, files in enumerate(batches) for name in files], f"src_file string, {BATCH} int"
+    )
+    return staged(lines.join(numbers, "src_file").select(*lines.columns, BATCH), "flight_batches", [BATCH])
 
 
 def write_rows(batch: DataFrame, paths: LoadPaths) -> str:
@@ -131,14 +132,14 @@ def load_pending(
     resumes with the next file.
     """
     todo = pending_files(lines, paths.ledger)
-    loaded = 0
-    for n, start in enumerate(range(0, len(todo), files_per_batch)):
-        if max_batches is not None and n >= max_batches:
-            break
-        files = todo[start : start + files_per_batch]
-        _write_batch(lines, files, paths)
-        loaded += len(files)
-    return loaded
+    batches = [todo[start : start + files_per_batch] for start in range(0, len(todo), files_per_batch)][:max_batches]
+    if not batches:
+        return 0
+    delivered = _by_batch(lines, batches)
+    for n, files in enumerate(batches):
+        batch = delivered.where(F.col(BATCH) == n).drop(BATCH)
+        record_files(batch, paths, write_rows(_new_lines(batch, files, paths), paths))
+    return sum(map(len, batches))
 
 
 def _recorded(spark: SparkSession, path: str, paths: LoadPaths) -> DataFrame:

@@ -67,3 +67,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     return f"{base}/_jobs/{spark.sparkContext.applicationId}/{name}_{uuid.uuid4().hex}"
+
+
+def staged(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """``df`` written once to a new folder under the session's warehouse and read back.
+
+    For rows that several later steps read: they then scan only the columns
+    and partitions they need, and the steps before run once.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
