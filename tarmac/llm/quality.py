@@ -25,7 +25,9 @@ LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 # Documents that the order of the rules is estimated on.
 SAMPLE_ROWS = 1000
-
+# How often a rule runs over them for its time, and the least time that can be told from none.
+SAMPLE_REPEATS = 8
+LEAST_SECONDS = 0.005
 
 
 def default_rules() -> dict[str, Column]:
@@ -84,14 +86,27 @@ def measured(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
 
 def cheapest_first(sample: DataFrame, rules: Mapping[str, Column]) -> list[str]:
-    """Order rules by the share of the sample they reject per second they take."""
+    """Order rules by the share of the sample they reject per second they take.
+
+    A rule runs over the cached sample several times in one job. From its time
+    goes that of an equal job without a rule, so that starting jobs and reading
+    the sample do not count. Each job runs twice, and the faster run counts.
+    """
     kept = sample.limit(SAMPLE_ROWS).cache()
     rows = kept.count()
+    again = kept.withColumn("again", F.explode(F.sequence(F.lit(1), F.lit(SAMPLE_REPEATS))))
+
+    def timed(rejects: Column) -> tuple[float, int]:
+        job = again.agg(F.count_if(F.coalesce(rejects, F.lit(False))))
+        began = time.perf_counter()
+        rejected = job.first()[0]
+        return time.perf_counter() - began, rejected
+
+    empty, _ = min(timed(F.length("text") < 0) for _ in range(3))
     worth = {}
     for name, rejects in rules.items():
-        began = time.perf_counter()
-        rejected = kept.agg(F.count_if(F.coalesce(rejects, F.lit(False)))).first()[0]
-        worth[name] = (rejected + 1) / (rows + 1) / (time.perf_counter() - began)
+        seconds, rejected = min(timed(rejects) for _ in range(2))
+        worth[name] = (rejected / SAMPLE_REPEATS + 1) / (rows + 1) / max(seconds - empty, LEAST_SECONDS)
     kept.unpersist()
     return sorted(rules, key=lambda name: -worth[name])
 
@@ -99,7 +114,8 @@ def cheapest_first(sample: DataFrame, rules: Mapping[str, Column]) -> list[str]:
 def judged(docs: DataFrame, rules: Mapping[str, Column] | None = None, text_column: str = "text") -> DataFrame:
     """Measures and verdict per document: base_failed, failed_rule (NULL when all pass) and kept.
 
-    An undefined rule counts as passed; an empty table gives an empty result.
+    An undefined rule counts as passed, repeated rows are judged one by one,
+    and an empty table gives an empty result.
     """
     rules = default_rules() if rules is None else rules
     table = measured(docs, text_column)

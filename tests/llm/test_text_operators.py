@@ -165,17 +165,30 @@ def test_mix_balances_lengths_across_sources(spark):
     assert taken == Counter({r.doc_id: r.copies for r in mixed if r.copies})
 
 
-def test_quality_measures(docs, texts, none):
-    got = {r.row.doc_id: r for r in quality.measured(docs).collect()}
+def test_quality_measures_and_verdicts(docs, texts, none):
+    got = {r.row.doc_id: r for r in quality.judged(docs).collect()}
     for k, text in enumerate(texts):
         own = re.findall(r"[^\x20\x09-\x0D]+", text or "")
         windows = Counter(zip(own, own[1:], own[2:]))
         covered = {i + j for i in range(len(own) - 2) if windows[tuple(own[i : i + 3])] > 1 for j in range(3)}
-        assert (got[k].n_words, got[k].word_chars, got[k].n_repeat_words) == (len(own), sum(map(len, own)), len(covered))
+        lines = [line for line in (text or "").split("\n") if line.strip(" \t\n\v\f\r")]
+        symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
+        measures = (got[k].n_words, got[k].word_chars, got[k].n_symbols, got[k].n_dup_lines, got[k].n_repeat_words)
+        assert measures == (len(own), sum(map(len, own)), symbols, len(lines) - len(set(lines)), len(covered))
+        assert got[k].base_failed == (len(own) < 50 or 100 * len(covered) > 50 * len(own))
+        assert got[k].kept == (got[k].failed_rule is None) and not (got[k].kept and got[k].base_failed)
     assert quality.passing(docs).columns == docs.columns
     assert quality.judged(none).count() == 0
 
 
+def test_cheap_quality_rules_come_first(spark):
+    table = spark.range(1000).select("id", F.concat(F.repeat(F.lit("some words "), 200), F.col("id")).alias("text"))
+    slow = F.regexp_count("text", F.lit("(s|o|m|e|w|r|d)+ [0-9]")) + F.col("id") < 100
+    unlike = {"slow": slow, "fast": F.col("id") < 100}
+    assert quality.cheapest_first(table, unlike) == ["fast", "slow"]
+    assert quality.cheapest_first(table, {"none": F.col("id") < 0, "half": F.col("id") < 500}) == ["half", "none"]
+
+
 def test_fuzzy_passages_find_the_shared_passage(docs, texts, none):
     found = {(r.doc_id, r.other_id) for r in fuzzy_passages.fuzzy_passages(docs).collect()}
     assert (len(texts) - 2, len(texts) - 3) in found  # the passage set into two texts
