@@ -282,7 +282,10 @@ def test_address_cut_by_every_window_is_found_whole(monkeypatch):
     assert personal_data.tagged_spans([text], [[]], None) == [[(0, 20, 20 + len(address))]]
 
 
-def test_top_matches_equal_brute_force(spark):
+@pytest.mark.parametrize("rows", [8192, 16])
+def test_top_matches_equal_brute_force(spark, monkeypatch, rows):
+    monkeypatch.setattr(top_matches, "BLOCK_ROWS", rows)
+    monkeypatch.setattr(top_matches, "QUERY_ROWS", rows // 8)
     rng = np.random.default_rng(1)
     table = rng.integers(-64, 64, (90, 6))
     table[40:70] = table[40]  # ties
@@ -295,8 +298,24 @@ def test_top_matches_equal_brute_force(spark):
     assert sorted(map(tuple, got)) == want
     empty = vectors.where("false")
     assert top_matches.top_matches(empty, empty).count() == 0
-    odd = spark.createDataFrame([(1, None), (2, [1.0, None]), (3, [float("nan"), 1.0]), (4, [0.5, -0.01])], "vec_id long, embedding array<float>")
-    assert [tuple(r) for r in top_matches.whole_vectors(odd).collect()] == [(4, [32, -1])]
+    odd = spark.createDataFrame([(1, None), (2, [1.0, None]), (3, [float("nan"), 1.0]), (4, [0.5, -0.01]), (5, [0.5, 1.0]), (6, [1.0])], "vec_id long, embedding array<float>")
+    assert [tuple(r) for r in top_matches.whole_vectors(odd).orderBy("id").collect()] == [(4, [32, -1]), (5, [32, 64])]
+
+
+def test_few_entries_reach_half_the_cutoff():
+    values = np.random.default_rng(2).normal(0, 64, (5000, 64)).astype(np.int64)
+    ids, queries = np.arange(5000), values[:50]
+    halves = [top_matches.Tile(ids[:50], queries[:, c], ids, values[:, c]) for c in (slice(32), slice(32, 64))]
+    scores = queries @ values.T
+    np.fill_diagonal(scores, -(2**62))
+    cutoffs = np.sort(scores, axis=1)[:, -20]
+    found = set()
+    for half, other in (halves, halves[::-1]):
+        for own, places, parts in top_matches.listed(half, 20, cutoffs):
+            assert (top_matches.completed(other, own, places, parts) == scores[own, places]).all()
+            found |= set(zip(own.tolist(), places.tolist()))
+    assert set(zip(*(x.tolist() for x in np.nonzero(scores >= cutoffs[:, None])))) <= found
+    assert len(found) < 0.2 * scores.size
 
 
 def test_url_lists_hold_between_their_dates(spark):
