@@ -10,7 +10,10 @@
    left with a possible partner send their sets to the tile, where sorted sets
    are intersected. A tile reports no more links than it needs to connect what
    belongs together.
-4. Linked ids are contracted to components.
+4. Documents of a large tile are first compared in slices, and every slice with
+   the same few pivots. Near copies of one text are connected after that; only
+   the documents left over are compared with those of all other slices.
+5. Linked ids are contracted to components.
 """
 
 from __future__ import annotations
@@ -19,16 +22,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.blocks import Keys, blocks, joined_totals, open_block, totals
 from tarmac.llm.components import components
 from tarmac.llm.shared import Words, documents, mixed, ngram_hashes, text_slices, words, written
 
-# Documents of a tile; larger ones are split into a grid whose cells cover every pair.
+# Documents of a tile; larger ones are split into cells.
 TILE_ROWS = 2000
 
+# Documents of a large tile that all its slices are compared with.
+PIVOTS = 8
+
+# Tasks that the copies of one text are dealt to.
+COPY_PARTS = 1000
+
 
 def shingle_set(found: Words, i: int, n: int) -> np.ndarray:
     """Sorted distinct hashes of a text's word n-grams; a shorter text is one shingle, an empty one none."""
@@ -127,44 +136,98 @@ class Bitmaps:
 
 
 def _hopeful(percent: int):
-    """Documents of a tile whose bitmap leaves them a possible partner there."""
+    """Documents of a tile whose bitmap leaves them a possible partner there in another group."""
 
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile, rows in _grouped(batches):
             rows.sort(key=lambda row: row[1])
             sizes = np.array([row[1] for row in rows])
             maps = Bitmaps(sizes, [np.frombuffer(row[2], np.uint64) for row in rows])
+            known = np.array([row[3] for row in rows])
             keep = np.zeros(len(rows), bool)
             for k in range(len(rows) - 1):
                 near = maps.possible(k, percent)
+                near = near[known[near] != known[k]]
                 keep[near] = True
                 keep[k] |= len(near) > 0
             if keep.any():
                 ids = [row[0] for row, kept in zip(rows, keep) if kept]
+                groups = known[keep]
                 yield pa.record_batch(
-                    [pa.array([x] * len(ids), kind) for x, kind in zip(tile, (pa.int64(), pa.int32(), pa.int32()))] + [pa.array(ids, pa.int64())],
-                    names=["leader", "i", "j", "doc_id"],
+                    [pa.array([x] * len(ids), kind) for x, kind in zip(tile, (pa.int64(), pa.int32(), pa.int32()))] + [pa.array(ids, pa.int64()), pa.array(groups, pa.int64())],
+                    names=["leader", "i", "j", "doc_id", "known"],
                 )
 
     return bound
 
 
-def _tile_members(classes: DataFrame, percent: int) -> DataFrame:
-    """(doc_id, tiles) for every document that shares a key with another and may be similar to it."""
+def _tile_members(classes: DataFrame) -> DataFrame:
+    """(leader, doc_id) for every document that shares a key with another."""
     keyed = classes.select("doc_id", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last")
-    members = written(keyed.join(shared.select("key", "leader"), "key").select("leader", "doc_id").distinct(), "members")
-    grid = members.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).cast("int").alias("parts"))
-    placed = (
-        members.join(grid, "leader")
-        .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("leader", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "doc_id")
-        .join(classes.select("doc_id", "n_shingles", "bitmap"), "doc_id")
-        .select("leader", "i", "j", "doc_id", "n_shingles", "bitmap")
+    return written(keyed.join(shared.select("key", "leader"), "key").select("leader", "doc_id").distinct(), "members")
+
+
+def _part(parts: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col(parts)).cast("int")
+
+
+def _large_tiles(members: DataFrame) -> DataFrame:
+    """(leader, parts, pivots) of the tiles that need more than one slice."""
+    pivots = F.array_distinct(F.array(*(F.min_by("doc_id", F.xxhash64("doc_id", F.lit(k))) for k in range(PIVOTS))))
+    sized = members.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).cast("int").alias("parts"), pivots.alias("pivots"))
+    return written(sized.where("parts > 1"), "large-tiles")
+
+
+def _slices(members: DataFrame, large: DataFrame) -> DataFrame:
+    """Cells (leader, i, j, doc_id, known) that hold every document once, and the pivots of its tile."""
+    own = members.join(large.drop("pivots"), "leader", "left").withColumn("parts", F.coalesce("parts", F.lit(1))).withColumn("i", _part("parts"))
+    pivots = (
+        large.withColumn("doc_id", F.explode("pivots"))
+        .withColumn("i", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .where(F.col("i") != _part("parts"))
     )
-    hopeful = _by_tile(placed).mapInArrow(_hopeful(percent), "leader long, i int, j int, doc_id long")
-    return hopeful.groupBy("doc_id").agg(F.collect_set(F.struct("leader", "i", "j")).alias("tiles"))
+    cells = own.select("leader", "i", "doc_id").unionByName(pivots.select("leader", "i", "doc_id"))
+    return cells.select("leader", "i", F.col("i").alias("j"), "doc_id", F.col("doc_id").alias("known"))
+
+
+def _left_over(members: DataFrame, large: DataFrame, groups: DataFrame) -> DataFrame:
+    """Cells that bring together all pairs of a large tile but those within its largest group.
+
+    ``groups`` (id, component) tells what is connected already. Cells with a
+    negative i hold a slice of the largest group and one of the others.
+    """
+    known = (
+        members.join(large.select("leader"), "leader", "left_semi")
+        .join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+        .select("leader", "doc_id", F.coalesce("component", "doc_id").alias("known"))
+    )
+    known = written(known, "known")
+    sizes = known.groupBy("leader", "known").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy("leader").agg(
+        F.max_by("known", F.struct("n", "known")).alias("largest"),
+        F.ceil(F.max("n") / TILE_ROWS).cast("int").alias("inner"),
+        F.ceil((F.sum("n") - F.max("n")) / TILE_ROWS).cast("int").alias("outer"),
+    )
+    inside = F.col("known") == F.col("largest")
+    own = F.when(inside, -1 - _part("inner")).otherwise(_part("outer"))
+    others = F.when(inside, F.sequence(F.lit(0), F.col("outer") - 1)).otherwise(F.sequence(-F.col("inner"), F.col("outer") - 1))
+    return (
+        known.join(largest.where("outer > 0"), "leader")
+        .withColumn("own", own).withColumn("other", F.explode(others))
+        .select("leader", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id", "known")
+    )
+
+
+def _cell_links(docs: DataFrame, classes: DataFrame, cells: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links (a, b) between the known groups of documents that meet in a cell."""
+    placed = cells.join(classes.select("doc_id", "n_shingles", "bitmap"), "doc_id").select("leader", "i", "j", "doc_id", "n_shingles", "bitmap", "known")
+    hopeful = _by_tile(placed).mapInArrow(_hopeful(percent), "leader long, i int, j int, doc_id long, known long")
+    tiles = hopeful.groupBy("doc_id", "known").agg(F.collect_set(F.struct("leader", "i", "j")).alias("tiles"))
+    sets = docs.join(tiles, "doc_id").select("known", "text", "tiles").mapInArrow(
+        _tiled_sets(n), "leader long, i int, j int, known long, shingles binary"
+    )
+    return _by_tile(sets).mapInArrow(_links(percent), "a long, b long")
 
 
 def _tiled_sets(n: int):
@@ -180,7 +243,7 @@ def _tiled_sets(n: int):
             row = np.repeat(np.arange(len(sets)), repeats)
             yield pa.record_batch([
                 flat.field(0), flat.field(1), flat.field(2), s.rows.column(0).take(pa.array(row)), pa.array([sets[r] for r in row], pa.binary()),
-            ], names=["leader", "i", "j", "doc_id", "shingles"])
+            ], names=["leader", "i", "j", "known", "shingles"])
 
     return spread
 
@@ -194,12 +257,15 @@ def bitmap(shingles: np.ndarray) -> np.ndarray:
 
 
 def tile_links(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """What the threshold connects within a tile, as links to the smallest id of each group."""
+    """What the threshold connects within a tile, as links to the smallest id of each group.
+
+    Sets with the same id belong together already.
+    """
     order = sorted(range(len(ids)), key=lambda k: (len(sets[k]), ids[k]))
     ids, sets = [ids[k] for k in order], [sets[k] for k in order]
     sizes = np.array([len(s) for s in sets])
     maps = Bitmaps(sizes, [bitmap(s) for s in sets])
-    group = np.arange(len(sets))
+    group = np.unique(ids, return_inverse=True)[1]
     for k in range(len(sets) - 1):
         near = maps.possible(k, percent)
         near = near[group[near] != group[k]]
@@ -213,9 +279,10 @@ def tile_links(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tup
             if group[m] != group[k]:
                 group[group == group[m]] = group[k]
     smallest: dict[int, int] = {}
-    for own, g in sorted(zip(ids, group.tolist())):
+    members = sorted(set(zip(ids, group.tolist())))
+    for own, g in members:
         smallest.setdefault(g, own)
-    return [(smallest[g], own) for own, g in zip(ids, group.tolist()) if own != smallest[g]]
+    return [(smallest[g], own) for own, g in members if own != smallest[g]]
 
 
 def _links(percent: int):
@@ -240,16 +307,19 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_column: s
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     signed = written(_signatures(docs, n, percent), "signatures")
-    same = signed.where("n_shingles > 0").groupBy("n_shingles", "fp1", "fp2").agg(F.min("doc_id").alias("first"))
+    text = ["n_shingles", "fp1", "fp2"]
+    dealt = signed.drop("keys", "bitmap").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(COPY_PARTS)))
+    same = dealt.where("n_shingles > 0").groupBy(*text, "part").agg(F.min("doc_id").alias("first"))
+    same = written(same.withColumn("first", F.min("first").over(Window.partitionBy(*text))), "copies")
     first = F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc_id"))
-    classed = signed.drop("keys", "bitmap").join(same, ["n_shingles", "fp1", "fp2"], "left").select("doc_id", "n_shingles", first.alias("first"))
+    classed = dealt.join(same, [*text, "part"], "left").select("doc_id", "n_shingles", first.alias("first"))
     alone = signed.join(same.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    tiles = _tile_members(alone, percent)
-    sets = docs.join(tiles, "doc_id").select("doc_id", "text", "tiles").mapInArrow(
-        _tiled_sets(n), "leader long, i int, j int, doc_id long, shingles binary"
-    )
-    found = _by_tile(sets).mapInArrow(_links(percent), "a long, b long")
-    groups = components(found)
+    members = _tile_members(alone)
+    large = _large_tiles(members)
+    groups = components(_cell_links(docs, alone, _slices(members, large), n, percent))
+    if not large.isEmpty():
+        rest = _cell_links(docs, alone, _left_over(members, large, groups), n, percent)
+        groups = components(groups.select(F.col("component").alias("a"), F.col("id").alias("b")).unionByName(rest))
     return classed.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first")).alias("component_id")
     )

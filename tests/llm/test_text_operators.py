@@ -47,7 +47,8 @@ def none(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_near_duplicates_equal_pairwise_comparison(docs, texts, none):
+def pairwise_groups(texts: list[str | None]) -> dict[int, tuple[int, int]]:
+    """Number of four-word shingles and smallest linked id at 85%, from comparing all pairs."""
     sets = []
     for text in texts:
         own = split(text)
@@ -58,11 +59,50 @@ def test_near_duplicates_equal_pairwise_comparison(docs, texts, none):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
+    return {k: (len(s), g) for k, (s, g) in enumerate(zip(sets, group))}
+
+
+def test_near_duplicates_equal_pairwise_comparison(docs, texts, none):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(docs, 4, 85).collect()}
-    assert got == {k: (len(s), g) for k, (s, g) in enumerate(zip(sets, group))}
+    assert got == pairwise_groups(texts)
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_large_tiles_keep_every_link(spark, monkeypatch):
+    """Many near copies of one text, and texts that share its middle but belong to other or to no groups."""
+    monkeypatch.setattr(near_duplicates, "TILE_ROWS", 12)
+    rng = random.Random(8)
+    prose = lambda n: [str(rng.randrange(10**6)) for _ in range(n)]
+    family, texts = prose(120), []
+    for k in range(70):
+        own = list(family)
+        own[rng.choice([*range(50), *range(70, 120)])] = f"edit{k}"
+        own[k % 2 * 119] = f"end{k}"
+        texts.append(" ".join(own))
+    for k in range(20):
+        apart = prose(40) + family[50:70] + prose(40)
+        texts.append(" ".join(apart))
+        if k % 2:
+            texts.append(" ".join(apart[:-2]))
+    rng.shuffle(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = pairwise_groups(texts)
+    assert len({g for _, g in want.values()}) == 21
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(docs, 4, 85).collect()} == want
+
+
+def test_compared_rows_grow_linearly_with_one_group(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_ROWS", 10)
+
+    def compared(copies: int) -> int:
+        members = spark.range(copies + 5).select(F.lit(0).cast("long").alias("leader"), F.col("id").alias("doc_id"))
+        groups = spark.range(copies).select("id", F.lit(0).cast("long").alias("component"))
+        large = near_duplicates._large_tiles(members)
+        return near_duplicates._slices(members, large).count() + near_duplicates._left_over(members, large, groups).count()
+
+    assert compared(2000) < 2.1 * compared(1000)
+
+
 def test_repeated_bytes_equal_brute_force(docs, texts, none):
     raw = [(t or "").encode() for t in texts]
     seen = Counter(b[k : k + 200] for b in raw for k in range(len(b) - 199))
