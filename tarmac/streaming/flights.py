@@ -43,6 +43,8 @@ BATCH_COLUMN = "batch_id"
 ATTEMPT_COLUMN = "attempt"
 # Sub-folder that lists the attempts written to the end.
 FINISHED = "_finished"
+# Attempts whose names start so hold the whole result up to their micro-batch; they sort after all others.
+SNAPSHOT = "snapshot-"
 
 
 def read_landed_lines(
@@ -61,6 +63,17 @@ def read_landed_lines(
     return flight_lines(stream)
 
 
+def _write_attempt(rows: DataFrame, path: str, batch_id: int, attempt: str) -> None:
+    """Write a new folder for a micro-batch, then list it as finished."""
+    rows.write.parquet(f"{path}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}")
+    done = rows.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias(BATCH_COLUMN), F.lit(attempt).alias(ATTEMPT_COLUMN))
+    done.coalesce(1).write.mode("append").parquet(f"{path}/{FINISHED}")
+
+
+def _finished(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(f"{BATCH_COLUMN} long, {ATTEMPT_COLUMN} string").parquet(f"{path}/{FINISHED}")
+
+
 def _batch_writer(outputs: dict[str, Callable[[DataFrame], DataFrame]]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each output to ``<path>/batch_id=<id>/attempt=<new>``.
 
@@ -75,10 +88,7 @@ def _batch_writer(outputs: dict[str, Callable[[DataFrame], DataFrame]]) -> Calla
             batch.persist()
         try:
             for path, make in outputs.items():
-                folder = f"{path}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}"
-                make(batch).write.parquet(folder)
-                done = batch.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias(BATCH_COLUMN), F.lit(attempt).alias(ATTEMPT_COLUMN))
-                done.coalesce(1).write.mode("append").parquet(f"{path}/{FINISHED}")
+                _write_attempt(make(batch), path, batch_id, attempt)
         finally:
             if keep:
                 batch.unpersist()
@@ -91,11 +101,11 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
 
     Only attempts listed as finished are read, so one that was stopped half
     way never counts; when a replayed batch left two, the first by name is
-    kept. The result keeps the ``batch_id`` column.
+    kept. Snapshots are left out. The result keeps the ``batch_id`` column.
     """
     written = spark.read.parquet(path).withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("long"))
-    finished = spark.read.schema(f"{BATCH_COLUMN} long, {ATTEMPT_COLUMN} string").parquet(f"{path}/{FINISHED}")
-    chosen = finished.groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
+    changes = _finished(spark, path).where(~F.col(ATTEMPT_COLUMN).startswith(SNAPSHOT))
+    chosen = changes.groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
     return written.join(chosen, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").drop(ATTEMPT_COLUMN)
 
 
@@ -132,25 +142,49 @@ def read_typed_load(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def start_changelog(
-    result: DataFrame, path: str, checkpoint: str, **trigger
+    result: DataFrame, path: str, checkpoint: str, keys: Sequence[str] = (), snapshot_every: int = 10, **trigger
 ) -> StreamingQuery:
-    """Run a streaming aggregation in update mode, logging changed rows per micro-batch."""
+    """Run a streaming aggregation in update mode, logging changed rows per micro-batch.
+
+    With the ``keys`` of the result, every ``snapshot_every``-th micro-batch
+    also writes the whole current result, so that readers open only the last
+    snapshot and the changes after it. Without keys there are no snapshots.
+    """
+    changes = _batch_writer({path: lambda b: b})
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changes(batch, batch_id)
+        if keys and (batch_id + 1) % snapshot_every == 0:
+            current = latest_by_key(batch.sparkSession, path, keys)
+            _write_attempt(current, path, batch_id, f"{SNAPSHOT}{uuid.uuid4().hex}")
+
     return (
         result.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer({path: lambda b: b}))
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
+def _changes_since_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The last snapshot of a changelog, if any, and the changes of later micro-batches."""
+    finished = _finished(spark, path)
+    last = finished.where(F.col(ATTEMPT_COLUMN).startswith(SNAPSHOT)).agg(F.max(BATCH_COLUMN)).first()[0]
+    recent = finished.where(F.col(BATCH_COLUMN) >= (-1 if last is None else last))
+    attempts = recent.groupBy(BATCH_COLUMN).agg(F.max(ATTEMPT_COLUMN)).collect()
+    folders = [f"{path}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}" for batch_id, attempt in attempts]
+    log = spark.read.option("basePath", path).parquet(*folders)
+    return log.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("long")).drop(ATTEMPT_COLUMN)
+
+
 def latest_by_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """The current result of a changelog: per key, the row of the latest micro-batch.
 
     ``max_by`` is an aggregate with a partial step, so a key updated in many
     batches folds inside each task before the shuffle.
     """
-    log = read_batches(spark, path)
+    log = _changes_since_snapshot(spark, path)
     values = [c for c in log.columns if c not in (*keys, BATCH_COLUMN)]
     latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

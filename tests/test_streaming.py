@@ -102,3 +102,24 @@ def test_replayed_batch_is_read_once(spark):
     write(batch.limit(1), 1)
     got = sorted(tuple(r) for r in streaming.read_batches(spark, f"{folder}/out").select("origin", "n", "batch_id").collect())
     assert got == [("AAA", 1, 0), ("AAA", 1, 1), ("BBB", 2, 0)]
+
+
+def test_result_is_read_from_the_last_snapshot(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+
+    def start(lines):
+        return streaming.start_changelog(
+            streaming.daily_origin_counts(lines), f"{folder}/out", f"{folder}/ckpt", ["flight_date", "origin"], snapshot_every=2
+        )
+
+    def counts():
+        return streaming.latest_by_key(spark, f"{folder}/out", ["flight_date", "origin"])
+
+    for k, origin in enumerate(["AAA", "BBB", "AAA", "CCC", "AAA"]):
+        land(spark, folder, f"d{k}", [flight_row(1, "N1", "1", "1", origin, "ZZZ", src=f"{k}.csv")])
+        run(spark, folder, start)
+        opened = {f.split("batch_id=")[1].split("/")[0] for f in counts().inputFiles()}
+        assert opened == ({str(k)} if k % 2 else {str(k), str(k - 1)} - {"-1"})
+    assert {r.origin: r.n_flights for r in counts().collect()} == {"AAA": 3, "BBB": 1, "CCC": 1}
+    # The log itself still has every change once.
+    assert streaming.read_batches(spark, f"{folder}/out").count() == 5
