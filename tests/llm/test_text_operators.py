@@ -342,6 +342,11 @@ def test_top_matches_equal_brute_force(spark, monkeypatch, rows):
     assert [tuple(r) for r in top_matches.whole_vectors(odd).orderBy("id").collect()] == [(4, [32, -1]), (5, [32, 64])]
 
 
+def test_tasks_grow_no_faster_than_the_vectors():
+    small, large = top_matches.task_count(40, 16), top_matches.task_count(400, 160)
+    assert large <= 10 * small
+
+
 def test_few_entries_reach_half_the_cutoff():
     values = np.random.default_rng(2).normal(0, 64, (5000, 64)).astype(np.int64)
     ids, queries = np.arange(5000), values[:50]
