@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators.delays import arrival_delay, departure_delay
-from tarmac.sources.flights import FLIGHT_FIELDS
+from tarmac.sources.flights import record_key
 from tarmac.streaming.flights import scheduled_time
 
 DAY = 24 * 60
@@ -20,13 +20,16 @@ def scheduled_flights(lines: DataFrame) -> DataFrame:
 
     Lines equal in all flight fields are one flight. Lines without a real date
     and times are left out. An arrival earlier in the day than the departure is
-    on the next day.
+    on the next day. Only these columns and a key of the record are compared.
     """
     minute = lambda field: F.floor(F.unix_seconds(scheduled_time(field)) / 60)
     return (
-        lines.select(*FLIGHT_FIELDS).distinct()
-        .select("origin", "dest", departure_delay().alias("dep_delay"), arrival_delay().alias("arr_delay"), minute("crs_dep_time").alias("departs"), minute("crs_arr_time").alias("lands"))
+        lines.select(
+            "origin", "dest", departure_delay().alias("dep_delay"), arrival_delay().alias("arr_delay"),
+            minute("crs_dep_time").alias("departs"), minute("crs_arr_time").alias("lands"), *record_key(),
+        )
         .where("departs IS NOT NULL AND lands IS NOT NULL")
+        .distinct().drop("_key", "_key_2")
         .withColumn("lands", F.col("lands") + F.when(F.col("lands") < F.col("departs"), DAY).otherwise(0))
     )
 
