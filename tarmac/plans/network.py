@@ -12,6 +12,7 @@ from tarmac.operators.movements import changes, peak_spans, scheduled_flights
 from tarmac.operators.turnarounds import delay_carryover
 from tarmac.plans import inputs
 from tarmac.sources.flights import FLIGHT_FIELDS
+from tarmac.sources.tables import staged
 from tarmac.streaming.flights import departure_time
 
 
@@ -37,4 +38,4 @@ def airport_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per airport: planned changes of 30 to 180 minutes, and those with under 30 minutes left in fact."""
-    return changes(scheduled_flights(inputs.flights(spark, data_dir)))
+    return changes(staged(scheduled_flights(inputs.flights(spark, data_dir)), "scheduled_flights"))
