@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.parsing import csv_fields, is_digits
-from tarmac.sources.flights import ARRIVAL_ORDER, DELIVERY_COLUMNS, FLIGHT_FIELDS, reject_reason
+from tarmac.sources.flights import ARRIVAL_ORDER, DELIVERY_COLUMNS, FLIGHT_FIELDS, record_key, reject_reason
 from tarmac.sources.lookups import PLANE_HEADER_KEY, build_year
 
 
@@ -24,17 +24,6 @@ def reject_counts(flights: DataFrame) -> DataFrame:
     )
 
 
-def _hashed(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Flight records with a hash of their fields, and the hashes found more than once.
-
-    Equal records have equal hashes, so only records with a repeated hash need
-    an exact comparison of all fields.
-    """
-    hashed = records.withColumn("_hash", F.xxhash64(*FLIGHT_FIELDS))
-    counts = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n"))
-    return hashed, counts.where(F.col("_n") > 1).select("_hash")
-
-
 def repeated_records(flights: DataFrame) -> DataFrame:
     """Flight records (all 29 fields equal, NULL equal to NULL) delivered more than once.
 
@@ -42,26 +31,26 @@ def repeated_records(flights: DataFrame) -> DataFrame:
     line_no)`` among them, so a reloaded line shows ``n_lines`` below
     ``n_copies``. Header lines are left out.
 
-    Only records whose hash occurs again are grouped by their fields.
+    Only records whose key occurs again are grouped, and only the fields
+    returned travel with the key.
     The distinct line count is computed from a pre-aggregation on
     ``(record, src_file, line_no)``: repeated copies of one line fold into one
     row in the map-side combine before anything is shuffled by record.
     """
-    fields = list(FLIGHT_FIELDS)
-    hashed, repeats = _hashed(flights.where(is_digits("year")))
+    shown = ["year", "month", "day_of_month", "carrier", "flight_num", "tail_num", "origin", "dest", "crs_dep_time"]
+    record = ["_key", "_key_2", *shown]
+    lines = flights.where(is_digits("year")).select(*record_key(), *shown, "src_file", "line_no")
+    repeats = lines.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_key")
     per_line = (
-        hashed.join(repeats, "_hash", "left_semi")
-        .groupBy(*fields, "src_file", "line_no")
+        lines.join(repeats, "_key", "left_semi")
+        .groupBy(*record, "src_file", "line_no")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
     return (
-        per_line.groupBy(*fields)
+        per_line.groupBy(*record)
         .agg(F.sum("_c").alias("n_copies"), F.count(F.lit(1)).alias("n_lines"))
         .where(F.col("n_copies") > 1)
-        .select(
-            "year", "month", "day_of_month", "carrier", "flight_num", "tail_num",
-            "origin", "dest", "crs_dep_time", "n_copies", "n_lines",
-        )
+        .select(*shown, "n_copies", "n_lines")
     )
 
 

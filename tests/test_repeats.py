@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from tarmac.operators import movements
+from tarmac.operators import movements, quality
 from tarmac.plans import network
 from tarmac.sources.flights import flight_lines
 from tests.flights_fixture import flights_table
@@ -20,6 +20,10 @@ def test_scheduled_flights_move_few_columns(spark, capsys):
     assert widest_exchange(movements.scheduled_flights(flight_lines(flights_table(spark))), capsys) <= 8
 
 
+def test_repeated_records_move_few_columns(spark, capsys):
+    assert widest_exchange(quality.repeated_records(flight_lines(flights_table(spark))), capsys) <= 14
+
+
 def test_connections_read_the_flights_once(spark, data_root):
     files = network.missed_connections(spark, str(data_root / "sf0.001")).inputFiles()
     assert files and not any("ontime_rows" in f for f in files)
