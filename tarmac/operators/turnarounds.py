@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators.delays import arrival_delay, departure_delay
-from tarmac.operators.lineage import cut_lineage
+from tarmac.sources.tables import staged
 
 
 def delay_carryover(flights: DataFrame) -> DataFrame:
@@ -19,11 +19,12 @@ def delay_carryover(flights: DataFrame) -> DataFrame:
     by very many flights makes no pairs of rows and its window holds one row
     per minute of the calendar.
     """
-    flown = cut_lineage(
+    flown = staged(
         flights.select(
             "tail_num", "departs_at", "origin", "dest",
             (arrival_delay() > 0).alias("late_in"), (departure_delay() > 0).alias("late_out"),
-        ).groupBy("tail_num", "departs_at", "origin", "dest", "late_in", "late_out").agg(F.count(F.lit(1)).alias("n"))
+        ).groupBy("tail_num", "departs_at", "origin", "dest", "late_in", "late_out").agg(F.count(F.lit(1)).alias("n")),
+        "flown",
     )
     before = F.lag("departs_at").over(Window.partitionBy("tail_num").orderBy("departs_at"))
     previous = flown.select("tail_num", "departs_at").distinct().withColumn("inbound_at", before)

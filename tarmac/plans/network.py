@@ -11,7 +11,7 @@ from tarmac.operators.importance import importance
 from tarmac.operators.movements import changes, peak_spans, scheduled_flights
 from tarmac.operators.turnarounds import delay_carryover
 from tarmac.plans import inputs
-from tarmac.sources.flights import FLIGHT_FIELDS
+from tarmac.sources.flights import record_key
 from tarmac.sources.tables import staged
 from tarmac.streaming.flights import departure_time
 
@@ -22,7 +22,9 @@ def aircraft_delay_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
     Records equal in all flight fields are one flight; flights without a tail
     number or a real scheduled departure are left out.
     """
-    flights = inputs.flights(spark, data_dir).select(*FLIGHT_FIELDS).withColumn("departs_at", departure_time())
+    flights = inputs.flights(spark, data_dir).select(
+        "tail_num", departure_time().alias("departs_at"), "origin", "dest", "arr_delay", "dep_delay", *record_key()
+    )
     return delay_carryover(flights.where("tail_num != '' AND departs_at IS NOT NULL").distinct())
 
 

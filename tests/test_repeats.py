@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from tarmac.operators import movements, quality
+from tarmac.operators import movements, quality, turnarounds
 from tarmac.plans import network
 from tarmac.sources.flights import flight_lines
 from tests.flights_fixture import flights_table
@@ -24,6 +24,13 @@ def test_repeated_records_move_few_columns(spark, capsys):
     assert widest_exchange(quality.repeated_records(flight_lines(flights_table(spark))), capsys) <= 14
 
 
+def test_turnarounds_move_few_columns(spark, capsys, monkeypatch, data_root):
+    widths, staged = [], turnarounds.staged
+    monkeypatch.setattr(turnarounds, "staged", lambda df, name: widths.append(widest_exchange(df, capsys)) or staged(df, name))
+    network.aircraft_delay_carryover(spark, str(data_root / "sf0.001"))
+    assert max(widths) <= 8
+
+
 def test_connections_read_the_flights_once(spark, data_root):
     files = network.missed_connections(spark, str(data_root / "sf0.001")).inputFiles()
     assert files and not any("ontime_rows" in f for f in files)
