@@ -6,8 +6,8 @@ import re
 
 from tarmac.operators import movements, quality, turnarounds
 from tarmac.plans import network
-from tarmac.sources.flights import flight_lines
-from tests.flights_fixture import flights_table
+from tarmac.sources.flights import FLIGHT_FIELDS, flight_lines, record_key
+from tests.flights_fixture import DELIVERED, flight_row, flights_table
 
 
 def widest_exchange(df, capsys) -> int:
@@ -16,6 +16,19 @@ def widest_exchange(df, capsys) -> int:
     return max(int(n) for n in re.findall(r"\) Exchange\nInput \[(\d+)\]", capsys.readouterr().out))
 
 
+def test_records_with_a_value_in_another_field_or_empty_instead_of_null_differ(spark):
+    rows = [list(flight_row(1, "N1", "5", "0", "AAA", "BBB")) for _ in range(5)]
+    taxi_in, taxi_out = (3 + FLIGHT_FIELDS.index(c) for c in ("taxi_in", "taxi_out"))
+    rows[1][taxi_in] = "7"
+    rows[2][taxi_out] = "7"
+    rows[3][taxi_in] = ""
+    flights = flight_lines(spark.createDataFrame([tuple(r) for r in rows], DELIVERED))
+    assert flights.select(*record_key()).distinct().count() == 4
+    firsts = quality.first_delivered_copies(flights).select("taxi_in", "taxi_out").collect()
+    assert sorted(map(tuple, firsts), key=str) == sorted([(None, None), ("7", None), (None, "7"), ("", None)], key=str)
+    assert [r.n_copies for r in quality.repeated_records(flights).collect()] == [2]
+
+
 def test_scheduled_flights_move_few_columns(spark, capsys):
     assert widest_exchange(movements.scheduled_flights(flight_lines(flights_table(spark))), capsys) <= 8
 
@@ -24,6 +37,10 @@ def test_repeated_records_move_few_columns(spark, capsys):
     assert widest_exchange(quality.repeated_records(flight_lines(flights_table(spark))), capsys) <= 14
 
 
+def test_first_copies_move_fields_as_one_text(spark, capsys):
+    assert widest_exchange(quality.first_delivered_copies(flight_lines(flights_table(spark))), capsys) <= 4
+
+
 def test_turnarounds_move_few_columns(spark, capsys, monkeypatch, data_root):
     widths, staged = [], turnarounds.staged
     monkeypatch.setattr(turnarounds, "staged", lambda df, name: widths.append(widest_exchange(df, capsys)) or staged(df, name))
