@@ -30,7 +30,8 @@ def numbered(rows: DataFrame) -> DataFrame:
 
     Files are read in blocks by many tasks. A first pass counts the rows of
     every block; a row's number is its place in the block after all earlier
-    blocks of its file.
+    blocks of its file. Those numbers, one per block, go to all tasks, so the
+    rows themselves stay where they are read.
     """
     block = ["_path", "_start"]
     placed = rows.select(
@@ -48,4 +49,4 @@ def numbered(rows: DataFrame) -> DataFrame:
         .select(*block, (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + 1 - F.col("_first")).alias("_shift"))
     )
     line_no = (F.col("_at") + F.col("_shift")).alias("line_no")
-    return placed.join(shifts, block).select("src_file", line_no, "received_at", *rows.columns)
+    return placed.join(F.broadcast(shifts), block).select("src_file", line_no, "received_at", *rows.columns)

@@ -62,3 +62,17 @@ def test_lines_are_numbered_across_blocks(spark):
         assert rows.where("line_no != cast(value AS long)").count() == 0
     finally:
         spark.conf.set(key, before)
+
+
+def test_numbering_moves_no_rows(spark):
+    folder = Path(tempfile.mkdtemp(prefix="run-"))
+    (folder / "a.txt").write_text("one\ntwo\n")
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")  # as for files too large to send to all tasks
+    try:
+        rows = numbered(spark.read.text(str(folder)))
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.line_no, r.value) for r in rows.collect()) == [(1, "one"), (2, "two")]
+    finally:
+        spark.conf.set(key, before)
