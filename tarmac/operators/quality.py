@@ -75,6 +75,20 @@ def first_delivered_copies(flights: DataFrame) -> DataFrame:
     )
 
 
+def each_line_once(lines: DataFrame) -> DataFrame:
+    """One row per ``(src_file, line_no)``, as first received.
+
+    Most files hold no line twice. Their rows stay where they are; only those
+    of files with repeats are grouped, so whole rows seldom move.
+    """
+    counts = lines.groupBy("src_file").agg(F.count(F.lit(1)).alias("_rows"), F.count_distinct("line_no").alias("_lines"))
+    repeated = F.broadcast(counts.where("_rows > _lines").select(F.col("src_file").alias("_file")))
+    in_file = F.col("src_file").eqNullSafe(F.col("_file"))
+    first = F.min_by(F.struct(*lines.columns), "received_at").alias("_row")
+    grouped = lines.join(repeated, in_file, "left_semi").groupBy("src_file", "line_no").agg(first).select("_row.*")
+    return lines.join(repeated, in_file, "left_anti").unionByName(grouped)
+
+
 def unknown_codes(flights: DataFrame, listed_codes: DataFrame) -> DataFrame:
     """Origin and destination codes of flight records with no airport line.
 

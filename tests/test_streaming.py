@@ -7,6 +7,7 @@ import tempfile
 from pathlib import Path
 
 from tarmac import streaming
+from tarmac.operators.quality import each_line_once
 from tarmac.streaming.flights import LANDED_SCHEMA
 from tests.flights_fixture import flight_row
 
@@ -138,3 +139,14 @@ def test_running_state_has_few_partitions(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", usual)
     assert len([p for p in Path(f"{folder}/ckpt/state/0").iterdir() if p.name.isdigit()]) == 16
+
+
+def test_only_files_with_repeats_are_grouped(spark):
+    early, late = dt.datetime(2008, 2, 1), dt.datetime(2008, 3, 1)
+    rows = [("a.csv", 1, early, "x"), ("a.csv", 2, early, None), ("b.csv", 1, late, "new"), ("b.csv", 1, early, "old"), ("b.csv", 2, late, "y")]
+    lines = spark.createDataFrame(rows, "src_file string, line_no long, received_at timestamp, origin string")
+    once = each_line_once(lines)
+    assert once.columns == lines.columns
+    assert sorted((r.src_file, r.line_no, r.origin) for r in once.collect()) == [
+        ("a.csv", 1, "x"), ("a.csv", 2, None), ("b.csv", 1, "old"), ("b.csv", 2, "y")
+    ]
