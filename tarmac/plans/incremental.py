@@ -21,6 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.operators.quality import each_line_once
 from tarmac.sources.flights import DELIVERY_COLUMNS, FLIGHT_FIELDS, reject_reason, typed_flight_columns
 from tarmac.sources.tables import staged
 
@@ -87,23 +88,22 @@ def _new_lines(batch: DataFrame, files: list[str], paths: LoadPaths) -> DataFram
     return batch
 
 
-def _by_batch(lines: DataFrame, batches: list[list[str]]) -> DataFrame:
-    """The lines of all batches, written once with a folder per batch, so that a batch reads its own files only."""
+def numbered_by_batch(lines: DataFrame, batches: list[list[str]]) -> DataFrame:
+    """The lines of all batches with the number of their batch; only the list of files travels, no line moves."""
     numbers = lines.sparkSession.createDataFrame(
         [(name, n) for n, files in enumerate(batches) for name in files], f"src_file string, {BATCH} int"
     )
-    return staged(lines.join(numbers, "src_file").select(*lines.columns, BATCH), "flight_batches", [BATCH])
+    return lines.join(F.broadcast(numbers), "src_file").select(*lines.columns, BATCH)
 
 
 def write_rows(batch: DataFrame, paths: LoadPaths) -> str:
-    """Append the typed rows and rejects of ``batch`` under a new load id; return the id."""
+    """Append the typed rows and rejects of ``batch`` under a new load id; return the id.
+
+    Of a line delivered more than once the copy received first is kept.
+    """
     load_id = uuid.uuid4().hex
     checked = batch.withColumn("_reason", reject_reason())
-    typed = (
-        checked.where(F.col("_reason").isNull())
-        .dropDuplicates(["src_file", "line_no"])
-        .select(*typed_flight_columns())
-    )
+    typed = each_line_once(checked.where(F.col("_reason").isNull()).select(*typed_flight_columns()))
     rejects = checked.where(F.col("_reason").isNotNull()).select(
         "src_file", "line_no", F.col("_reason").alias("reason")
     )
@@ -135,7 +135,8 @@ def load_pending(
     batches = [todo[start : start + files_per_batch] for start in range(0, len(todo), files_per_batch)][:max_batches]
     if not batches:
         return 0
-    delivered = _by_batch(lines, batches)
+    # Written once with a folder per batch, so that a batch reads its own files only.
+    delivered = staged(numbered_by_batch(lines, batches), "flight_batches", [BATCH])
     for n, files in enumerate(batches):
         batch = delivered.where(F.col(BATCH) == n).drop(BATCH)
         record_files(batch, paths, write_rows(_new_lines(batch, files, paths), paths))

@@ -97,6 +97,23 @@ def test_file_delivered_again_with_more_lines_gives_its_new_lines(spark):
     assert incremental.read_rejects(spark, paths).count() == 1
 
 
+def test_lines_are_dealt_to_batches_without_moving(spark):
+    dealt = incremental.numbered_by_batch(delivered(spark), [["a.csv", "b.csv"], ["c.csv"]])
+    assert {tuple(r) for r in dealt.select("src_file", "batch").distinct().collect()} == {("a.csv", 0), ("b.csv", 0), ("c.csv", 1)}
+    assert "hashpartitioning" not in dealt._jdf.queryExecution().toString()
+
+
+def test_line_delivered_twice_keeps_the_copy_received_first(spark):
+    again = delivered(spark).where("src_file = 'b.csv'").withColumn("received_at", F.col("received_at") + F.expr("INTERVAL 1 DAY"))
+    lines = again.unionByName(delivered(spark).where("src_file = 'b.csv'")).coalesce(1)
+    base = tempfile.mkdtemp(prefix="run-")
+    paths = incremental.LoadPaths(f"{base}/t", f"{base}/r", f"{base}/l")
+    assert incremental.load_pending(lines, paths) == 1
+    columns = ["src_file", "line_no", "received_at"]
+    got = incremental.read_loaded(spark, paths).select(*columns).collect()
+    assert sorted(got) == sorted(delivered(spark).where("src_file = 'b.csv'").select(*columns).collect())
+
+
 def test_flight_load_replaces_and_partitions(spark, data_root):
     from tarmac.plans import delay_reports, loads
 
