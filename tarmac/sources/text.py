raw_file_load: fill the flight table straight from the files

Symptom: loading 3.08 million flight rows read 21.1 million rows in all, as every line was parsed, stored as text and then read three more times.
Evidence: parsing and storing the lines took as long as filling the table from them; numbering, rejects and counts each took a further pass.
Fix: one pass over the files now counts the lines of each block and finds those that are not loaded; a second pass parses the rest straight into the typed table. No copy of the lines is stored.
Effect: at 1 GB of input CPU 1650 -> 1369 s, shuffle 2.17 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 7.95 -> 7.03 GB, longest task 42 -> 36 s, peak JVM execution memory of a task 271 -> 271 MB; at 6 GB of input CPU 7345 -> 5247 s, shuffle 13.05 -> 13.07 GB, spill 0.00 -> 0.00 GB, read 47.99 -> 42.44 GB, longest task 70 -> 40 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1599 -> 1086 s, shuffle 2.16 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 7.92 -> 7.00 GB, longest task 37 -> 31 s, peak JVM execution memory of a task 271 -> 271 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -25,16 +25,13 @@ def tag_lines(
     )
 
 
-def numbered(rows: DataFrame) -> DataFrame:
-    """Rows scanned from text or CSV files, led by ``src_file``, ``line_no`` (from 1) and ``received_at``.
+# A part of a file that one task reads.
+BLOCK = ("_path", "_start")
 
-    Files are read in blocks by many tasks. A first pass counts the rows of
-    every block; a row's number is its place in the block after all earlier
-    blocks of its file. Those numbers, one per block, go to all tasks, so the
-    rows themselves stay where they are read.
-    """
-    block = ["_path", "_start"]
-    placed = rows.select(
+
+def _placed(rows: DataFrame) -> DataFrame:
+    """Scanned rows with their file, their block and their place in the order of reading."""
+    return rows.select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_at"),
@@ -42,11 +39,47 @@ def numbered(rows: DataFrame) -> DataFrame:
         F.col("_metadata.file_modification_time").alias("received_at"),
         *rows.columns,
     )
+
+
+def counted_blocks(rows: DataFrame, mark: Column | None = None) -> DataFrame:
+    """The rows of every block, counted: ``src_file``, ``mark``, ``n_rows`` and where they stand.
+
+    Rows with a ``mark`` stay single, so one pass over the files both counts all
+    rows and finds the marked ones. The others give one row per block.
+    """
+    mark = (F.lit(None).cast("string") if mark is None else mark).alias("mark")
+    return (
+        _placed(rows.withColumn("mark", mark))
+        .groupBy(*BLOCK, "src_file", "mark", F.when(F.col("mark").isNotNull(), F.col("_at")).alias("_place"))
+        .agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("n_rows"))
+    )
+
+
+def _shifts(blocks: DataFrame) -> DataFrame:
+    """Per block, what leads from a row's place in the order of reading to its line number."""
     earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = (
-        placed.groupBy(*block)
-        .agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
-        .select(*block, (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + 1 - F.col("_first")).alias("_shift"))
+    return (
+        blocks.groupBy(*BLOCK)
+        .agg(F.min("_first").alias("_first"), F.sum("n_rows").alias("_n"))
+        .select(*BLOCK, (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + 1 - F.col("_first")).alias("_shift"))
     )
+
+
+def marked_lines(blocks: DataFrame) -> DataFrame:
+    """``src_file``, ``line_no`` and ``mark`` of the marked rows of ``counted_blocks``."""
+    marked = blocks.where("mark IS NOT NULL").join(F.broadcast(_shifts(blocks)), list(BLOCK))
+    return marked.select("src_file", (F.col("_place") + F.col("_shift")).alias("line_no"), "mark")
+
+
+def numbered(rows: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
+    """Rows scanned from text or CSV files, led by ``src_file``, ``line_no`` (from 1) and ``received_at``.
+
+    Files are read in blocks by many tasks. A first pass counts the rows of
+    every block; a row's number is its place in the block after all earlier
+    blocks of its file. Those numbers, one per block, go to all tasks, so the
+    rows themselves stay where they are read. ``blocks`` are the stored
+    ``counted_blocks`` of the same scan, if that pass was made before.
+    """
+    shifts = _shifts(counted_blocks(rows) if blocks is None else blocks)
     line_no = (F.col("_at") + F.col("_shift")).alias("line_no")
-    return placed.join(F.broadcast(shifts), block).select("src_file", line_no, "received_at", *rows.columns)
+    return _placed(rows).join(F.broadcast(shifts), list(BLOCK)).select("src_file", line_no, "received_at", *rows.columns)

@@ -76,3 +76,32 @@ def test_numbering_moves_no_rows(spark):
         assert sorted((r.line_no, r.value) for r in rows.collect()) == [(1, "one"), (2, "two")]
     finally:
         spark.conf.set(key, before)
+
+
+def test_flight_lines_go_straight_to_their_table(spark, monkeypatch):
+    folder = Path(tempfile.mkdtemp(prefix="run-"))
+    # Made-up lines: headers, unreadable delays and truncated lines between good ones.
+    lines = [",".join(["Year"] * 29), *(flight_line(f"N{i}", "x" if i % 50 == 0 else str(i), "AAA") for i in range(2, 200)), "2008", "", ",,", " 2008 ,1"]
+    for name in ("a.csv", "b.csv"):
+        (folder / name).write_text("\n".join(lines))
+    (folder / "airports.txt").write_text("iata\n")
+    (folder / "planes.txt").write_text("tailnum\n")
+    stored, staged = {}, raw_files.staged
+    monkeypatch.setattr(raw_files, "staged", lambda df, name: stored.setdefault(name, staged(df, name)))
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "4000")  # several blocks in a file
+    try:
+        loaded = raw_files.load_files(spark, f"{folder}/*.csv", f"{folder}/airports.txt", f"{folder}/planes.txt", "straight").collect()
+    finally:
+        spark.conf.set(key, before)
+    # An empty line of a CSV file is no record and has no number.
+    assert {tuple(r) for r in loaded if r.kind == "flights"} == {("flights", name, 202, 2, 3, 197) for name in ("a.csv", "b.csv")}
+    rejects = {tuple(r) for r in spark.table("straight.flight_rejects").collect()}
+    assert rejects == {(name, i, "bad_arr_delay") for name in ("a.csv", "b.csv") for i in (50, 100, 150)}
+    flights = spark.table("straight.flights")
+    assert flights.where("line_no < 200 AND tail_num != concat('N', line_no)").isEmpty()
+    assert sorted(r.line_no for r in flights.where("tail_num IS NULL").collect()) == [200, 200, 202, 202]
+    # Beside the tables, only the lines that were not loaded are stored, and a count for each block.
+    whole = next(df for name, df in stored.items() if name.startswith("flight"))
+    assert whole.count() < 50
