aircraft_delay_carryover: move each flight once, to its aircraft and day

Symptom: on 3.08 million flight rows (0.07 GB) the report wrote and read 604 MB of shuffle data.
Evidence: the plan moved nearly all flights nine times: to drop copies, to count them, to order the departures of an aircraft, and for two joins and their inputs.
Fix: flights now go once to the other flights of their aircraft and day, where copies are dropped and each departure meets the arrivals before it. Only the last arrivals and first departures of a day move again, to meet overnight. Nothing is broadcast.
Effect: at 1 GB of input CPU 1094 -> 492 s, shuffle 7.12 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 0.72 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 6731 -> 2367 s, shuffle 40.23 -> 9.06 GB, spill 8.03 -> 0.01 GB, read 9.92 -> 4.50 GB, longest task 47 -> 25 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 956 -> 507 s, shuffle 6.88 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 0.72 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 503 -> 671 MB.

@@ -2,42 +2,71 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators.delays import arrival_delay, departure_delay
 from tarmac.sources.tables import staged
 
+SECONDS_PER_DAY = 24 * 60 * 60
 
-def delay_carryover(flights: DataFrame) -> DataFrame:
+
+def _before(at: str, *group: str) -> Column:
+    """The last earlier value of ``at`` in the group; NULL for the first."""
+    return F.max(at).over(Window.partitionBy(*group).orderBy(at).rangeBetween(Window.unboundedPreceding, -1))
+
+
+def _with_arrivals(calls: DataFrame, *meeting: str) -> DataFrame:
+    """Calls at an airport with the arrivals of the same meeting there: ``n_in``, and ``n_in_late`` of them late."""
+    there = Window.partitionBy(*meeting, "airport")
+    return calls.withColumns({"n_in": F.count("late_in").over(there), "n_in_late": F.count_if("late_in").over(there)})
+
+
+def delay_carryover(records: DataFrame) -> DataFrame:
     """Per airport: turnarounds, and how many came in late, left late, or both.
 
-    ``flights`` holds each flight once, with ``departs_at``. The inbound flight
-    of an aircraft is the one that departed last before; flights that share
-    that departure each make a pair. Flights are counted per aircraft and
-    departure minute first and the counts multiplied, so a tail number shared
-    by very many flights makes no pairs of rows and its window holds one row
-    per minute of the calendar.
+    ``records`` holds flights with ``departs_at`` and the columns of
+    ``record_key``; equal records count once. The inbound flight of an aircraft
+    is the one that departed last before; flights that share that departure
+    each make a pair. Arrivals are counted for each departure they meet, so no
+    pairs of rows are made.
+
+    Flights move once, to the others of their aircraft and day, so that a tail
+    number shared by very many flights is spread over the calendar. Only each
+    day's last arrivals and first departures move again, to meet overnight.
     """
-    flown = staged(
-        flights.select(
+    time = F.unix_seconds("departs_at")
+    day = F.floor(time / SECONDS_PER_DAY)
+    copies = Window.partitionBy("tail_num", "day", "at", "_key", "_key_2").orderBy("at")
+    flights = (
+        records.select(
             "tail_num", "departs_at", "origin", "dest",
-            (arrival_delay() > 0).alias("late_in"), (departure_delay() > 0).alias("late_out"),
-        ).groupBy("tail_num", "departs_at", "origin", "dest", "late_in", "late_out").agg(F.count(F.lit(1)).alias("n")),
-        "flown",
-    )
-    before = F.lag("departs_at").over(Window.partitionBy("tail_num").orderBy("departs_at"))
-    previous = flown.select("tail_num", "departs_at").distinct().withColumn("inbound_at", before)
-
-    def counted(airport: str, late: str, total: str) -> DataFrame:
-        return flown.where(F.col(late).isNotNull()).groupBy("tail_num", "departs_at", F.col(airport).alias("airport")).agg(
-            F.sum("n").alias(total), F.sum(F.when(F.col(late), F.col("n")).otherwise(0)).alias(f"{total}_late")
+            (arrival_delay() > 0).alias("late_in"), (departure_delay() > 0).alias("late_out"), "_key", "_key_2",
         )
+        .repartition("tail_num", day)
+        .withColumns({"day": day, "at": time})
+        .withColumn("copy", F.row_number().over(copies))
+        .where("copy = 1")
+    )
+    # Both calls of a flight carry the departure time of the inbound flight; it is NULL for calls that may meet overnight.
+    last = F.max("at").over(Window.partitionBy("tail_num", "day"))
+    unknown = F.lit(None).cast("boolean")
+    calls = (
+        flights.select("*", _before("at", "tail_num", "day").alias("inbound_at"), last.alias("last"))
+        .select("tail_num", "day", F.explode(F.array(
+            F.struct(F.col("dest").alias("airport"), F.when(F.col("at") < F.col("last"), F.col("at")).alias("inbound_at"), "late_in", unknown.alias("late_out")),
+            F.struct(F.col("origin").alias("airport"), "inbound_at", unknown.alias("late_in"), "late_out"),
+        )).alias("call"))
+        .select("tail_num", "day", "call.*")
+    )
+    met = "late_out IS NOT NULL AND n_in > 0 AND airport IS NOT NULL"
+    calls = staged(_with_arrivals(calls, "tail_num", "day", "inbound_at").where(f"inbound_at IS NULL OR {met}"), "calls")
 
-    arrived = counted("dest", "late_in", "n_in").withColumnRenamed("departs_at", "inbound_at")
-    pairs = counted("origin", "late_out", "n_out").join(previous, ["tail_num", "departs_at"]).join(arrived, ["tail_num", "inbound_at", "airport"])
-    total = lambda a, b, name: F.sum(F.col(a) * F.col(b)).alias(name)
-    return pairs.groupBy("airport").agg(
-        total("n_in", "n_out", "n_turnarounds"), total("n_in_late", "n_out", "n_late_in"),
-        total("n_in", "n_out_late", "n_late_out"), total("n_in_late", "n_out_late", "n_late_both"),
+    inbound_day = F.when(F.col("late_out").isNull(), F.col("day")).otherwise(_before("day", "tail_num"))
+    overnight = calls.where("inbound_at IS NULL").withColumn("day", inbound_day).where("day IS NOT NULL")
+    departures = calls.where("inbound_at IS NOT NULL").unionByName(_with_arrivals(overnight, "tail_num", "day").where(met))
+    late_out = lambda n: F.when(F.col("late_out"), F.col(n)).otherwise(0)
+    return departures.groupBy("airport").agg(
+        F.sum("n_in").alias("n_turnarounds"), F.sum("n_in_late").alias("n_late_in"),
+        F.sum(late_out("n_in")).alias("n_late_out"), F.sum(late_out("n_in_late")).alias("n_late_both"),
     )

@@ -25,7 +25,7 @@ def aircraft_delay_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
     flights = inputs.flights(spark, data_dir).select(
         "tail_num", departure_time().alias("departs_at"), "origin", "dest", "arr_delay", "dep_delay", *record_key()
     )
-    return delay_carryover(flights.where("tail_num != '' AND departs_at IS NOT NULL").distinct())
+    return delay_carryover(flights.where("tail_num != '' AND departs_at IS NOT NULL"))
 
 
 def airport_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tarmac.operators.importance import importance
+from tarmac.operators.turnarounds import delay_carryover
 from tarmac.plans.forecast import arrival_delay_forecast
 
 
@@ -33,3 +38,27 @@ def test_forecast_beats_the_mean(spark, data_root, dataset):
     assert rows.where(F.col("forecast").isNull() | F.isnan("forecast")).isEmpty()
     error = rows.agg(F.avg((F.col("arr_delay") - F.col("forecast")) ** 2), F.var_pop("arr_delay")).first()
     assert error[0] ** 0.5 <= 0.6 * error[1] ** 0.5
+
+
+def test_turnarounds_equal_a_count_of_all_pairs(spark):
+    # Made-up flights: days without flights, shared departures, copies, missing airports and unknown delays.
+    rng = random.Random(5)
+    start = dt.datetime(1969, 12, 28, tzinfo=dt.timezone.utc)
+    delays, airports = [None, "NA", "x", "-3", "0", "7", " 12 "], ["A", "B", "B", "", None]
+    flights = [
+        (rng.choice("TTTUV"), start + dt.timedelta(days=rng.choice([0, 1, 2, 5, 9]), hours=rng.choice([0, 6, 7, 23])),
+         rng.choice(airports), rng.choice(airports), rng.choice(delays), rng.choice(delays), k, -k)
+        for k in range(150)
+    ]
+    expected = {}
+    late = lambda text: int(text) > 0 if text and text.strip().lstrip("-").isdigit() else None
+    for tail, at, origin, _, _, dep_delay, *_ in flights:
+        before = max((f[1] for f in flights if f[0] == tail and f[1] < at), default=None)
+        for inbound in flights:
+            came, left = late(inbound[4]), late(dep_delay)
+            if inbound[:2] == (tail, before) and inbound[3] == origin is not None and None not in (came, left):
+                expected.setdefault(origin, Counter()).update(n=1, came=came, left=left, both=came and left)
+    columns = "tail_num string, departs_at timestamp, origin string, dest string, arr_delay string, dep_delay string, _key long, _key_2 long"
+    got = delay_carryover(spark.createDataFrame(flights + flights[::3], columns)).collect()
+    assert {tuple(r) for r in got} == {(a, c["n"], c["came"], c["left"], c["both"]) for a, c in expected.items()}
+    assert delay_carryover(spark.createDataFrame([], columns)).isEmpty()

@@ -48,6 +48,20 @@ def test_turnarounds_move_few_columns(spark, capsys, monkeypatch, data_root):
     assert max(widths) <= 8
 
 
+def test_turnarounds_move_the_flights_once(spark, capsys, monkeypatch, data_root):
+    moves, staged = [], turnarounds.staged
+
+    def counted(df, name):
+        capsys.readouterr()
+        df.explain("formatted")
+        moves.append(len(re.findall(r"\) Exchange\n", capsys.readouterr().out)))
+        return staged(df, name)
+
+    monkeypatch.setattr(turnarounds, "staged", counted)
+    network.aircraft_delay_carryover(spark, str(data_root / "sf0.001"))
+    assert moves == [1]
+
+
 def test_connections_read_the_flights_once(spark, data_root):
     files = network.missed_connections(spark, str(data_root / "sf0.001")).inputFiles()
     assert files and not any("ontime_rows" in f for f in files)
