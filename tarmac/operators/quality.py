@@ -79,10 +79,13 @@ def each_line_once(lines: DataFrame) -> DataFrame:
     """One row per ``(src_file, line_no)``, as first received.
 
     Most files hold no line twice. Their rows stay where they are; only those
-    of files with repeats are grouped, so whole rows seldom move.
+    of files with repeats are grouped, so whole rows seldom move. Files with
+    repeats are found by a bit for each line number, in bitmaps of some
+    thousands of lines, so no task holds or sends the lines themselves.
     """
-    counts = lines.groupBy("src_file").agg(F.count(F.lit(1)).alias("_rows"), F.count_distinct("line_no").alias("_lines"))
-    repeated = F.broadcast(counts.where("_rows > _lines").select(F.col("src_file").alias("_file")))
+    seen = F.bitmap_construct_agg(F.bitmap_bit_position("line_no"))
+    counts = lines.groupBy("src_file", F.bitmap_bucket_number("line_no")).agg(F.count(F.lit(1)).alias("_rows"), F.bitmap_count(seen).alias("_lines"))
+    repeated = F.broadcast(counts.where("_rows > _lines").select(F.col("src_file").alias("_file")).distinct())
     in_file = F.col("src_file").eqNullSafe(F.col("_file"))
     first = F.min_by(F.struct(*lines.columns), "received_at").alias("_row")
     grouped = lines.join(repeated, in_file, "left_semi").groupBy("src_file", "line_no").agg(first).select("_row.*")
